@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loanlens.operators import cleaning, features, repair, rollups
 from loanlens.operators.features import KEY, LABEL
 from loanlens.plans.feature_job import build_feature_table, fill_strings, joined_applicants
-from loanlens.session import durable
+from loanlens.session import durable, new_run_dir
+from loanlens.sources.csv_io import write_csv
 from loanlens.sources.tables import read_credit_tables, read_table
 
 
@@ -197,3 +198,9 @@ def feature_table_signed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-table rows per label."""
     return feature_table(spark, data_dir).groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written as a headered CSV folder and read back with its types."""
+    table = feature_table(spark, data_dir)
+    return write_csv(table, new_run_dir(spark, "feature_table_csv"))
