@@ -34,9 +34,12 @@ def running_totals(
     cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000).alias("q")).first()["q"]
     splits = sorted({float(x) for x in (cuts or []) if x is not None and math.isfinite(x)})
     splits = [-math.inf] + splits + [math.inf]
-    keyed = df.withColumn("_o", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_o", outputCol="_b", handleInvalid="keep").transform(keyed)
-    bucketed = bucketed.withColumn("_b", F.col("_b").cast("int")).drop("_o")
+    if len(splits) < 3:
+        bucketed = df.withColumn("_b", F.lit(0))
+    else:
+        keyed = df.withColumn("_o", F.col(order_col).cast("double"))
+        bucketed = Bucketizer(splits=splits, inputCol="_o", outputCol="_b", handleInvalid="keep").transform(keyed)
+        bucketed = bucketed.withColumn("_b", F.col("_b").cast("int")).drop("_o")
 
     aggs = [F.sum(c).alias(c) for c in sum_cols]
     aggs += [F.max_by(F.col(c), F.col(order_col)).alias(f"_last_{c}") for c in lag_cols]

@@ -75,10 +75,17 @@ class MedianImputer:
 
     def fit(self, df: DataFrame) -> "MedianImputer":
         cols = self.columns if self.columns is not None else numeric_columns(df)
-        summary = summarize(df, cols)
-        needed = [c for c in cols if summary[c].nulls > 0]
-        q = quantiles(df, {c: [0.5] for c in needed}, self.exact, {c: summary[c] for c in needed})
         self.columns = cols
+        if self.exact:
+            # One pass gives NULL counts and sketch brackets for every column;
+            # exact medians are then refined only where NULLs exist.
+            summary = summarize(df, cols, {c: [0.5 - 3e-4, 0.5 + 3e-4] for c in cols})
+            needed = [c for c in cols if summary[c].nulls > 0]
+            q = quantiles(df, {c: [0.5] for c in needed}, True, {c: summary[c] for c in needed})
+        else:
+            summary = summarize(df, cols)
+            needed = [c for c in cols if summary[c].nulls > 0]
+            q = quantiles(df, {c: [0.5] for c in needed}, False)
         self.medians = {c: q[c][0] for c in needed}
         return self
 

@@ -7,8 +7,11 @@ exact k-th smallest value instead with a few scans of the data, each a
 grouped count of at most ``targets x buckets`` rows:
 
 1. one aggregate gives, per column, the non-null count, the number of
-   -Infinity and +Infinity values and the finite minimum and maximum;
-2. each pass splits every open target's value range into ``buckets`` bins
+   -Infinity and +Infinity values, the finite minimum and maximum, and a
+   ``percentile_approx`` bracket around each wanted quantile;
+2. each pass splits every open target's bracket into ``buckets`` bins plus an
+   underflow and an overflow bin (so a wrong bracket costs a pass, never a
+   wrong answer)
    (equal width, or equal width on a signed log scale while the range spans
    several orders of magnitude), counts values and takes min/max per bin,
    and narrows the range to the bin holding the wanted rank, tightened to the
@@ -27,13 +30,14 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.numeric import NEG_INF, POS_INF, is_finite
+from loanlens.functions.numeric import NEG_INF, POS_INF
 
 DEFAULT_BUCKETS = 1024
 MAX_PASSES = 200
+SKETCH_ACCURACY = 10_000
 
 
 @dataclass
@@ -44,28 +48,62 @@ class ColumnSummary:
     pos_inf: int
     lo: float | None  # finite minimum
     hi: float | None  # finite maximum
+    sketch: dict[float, float] | None = None  # approximate quantiles of the finite values
 
 
-def summarize(df: DataFrame, cols: list[str]) -> dict[str, ColumnSummary]:
-    """Counts and finite range of each column, in one aggregate pass."""
+def summarize(df: DataFrame, cols: list[str], sketch: dict[str, list[float]] | None = None
+              ) -> dict[str, ColumnSummary]:
+    """Counts and finite range of each column, in one aggregate pass.
+
+    ``sketch`` asks, in the same pass, for approximate quantiles of some
+    columns; they only serve as starting brackets for exact selection.
+    """
     if not cols:
         return {}
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
+    sketch = sketch or {}
+    aggs: list[str] = ["count(1) AS _rows"]
     for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
+        v = f"CAST({_q(c)} AS DOUBLE)"
+        fin = _finite_sql(v)
         aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_if(v == NEG_INF).alias(f"ni{i}"),
-            F.count_if(v == POS_INF).alias(f"pi{i}"),
-            F.min(F.when(is_finite(v), v)).alias(f"lo{i}"),
-            F.max(F.when(is_finite(v), v)).alias(f"hi{i}"),
+            f"count({v}) AS n{i}",
+            f"count_if({v} = {_NEG}) AS ni{i}",
+            f"count_if({v} = {_POS}) AS pi{i}",
+            f"min(CASE WHEN {fin} THEN {v} END) AS lo{i}",
+            f"max(CASE WHEN {fin} THEN {v} END) AS hi{i}",
         ]
-    row = df.agg(*aggs).first()
+        if sketch.get(c):
+            probs = ", ".join(repr(float(p)) + "D" for p in sketch[c])
+            aggs.append(f"percentile_approx(CASE WHEN {fin} THEN {v} END, array({probs}), "
+                        f"{SKETCH_ACCURACY}) AS q{i}")
+    row = df.selectExpr(*aggs).first()
     rows = row["_rows"]
-    return {
-        c: ColumnSummary(row[f"n{i}"], rows - row[f"n{i}"], row[f"ni{i}"], row[f"pi{i}"], row[f"lo{i}"], row[f"hi{i}"])
-        for i, c in enumerate(cols)
-    }
+    out = {}
+    for i, c in enumerate(cols):
+        out[c] = ColumnSummary(row[f"n{i}"], rows - row[f"n{i}"], row[f"ni{i}"], row[f"pi{i}"],
+                               row[f"lo{i}"], row[f"hi{i}"])
+        if sketch.get(c) and row[f"q{i}"] is not None:
+            out[c].sketch = dict(zip(sketch[c], row[f"q{i}"]))
+    return out
+
+
+_POS = "double('Infinity')"
+_NEG = "double('-Infinity')"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _num(x: float) -> str:
+    """A double literal in SQL text, exact (repr round-trips)."""
+    if math.isinf(x):
+        return _POS if x > 0 else _NEG
+    return repr(float(x)) + "D"
+
+
+def _finite_sql(v: str) -> str:
+    return f"({v} IS NOT NULL AND NOT isnan({v}) AND abs({v}) != {_POS})"
 
 
 def _log_scale(x: float) -> float:
@@ -84,31 +122,32 @@ def _wide(lo: float, hi: float) -> bool:
 @dataclass
 class _Target:
     col: str
-    k: int  # 1-based rank among the finite values inside [lo, hi]
-    lo: float
+    k: int  # 1-based rank among the column's finite values
+    lo: float  # current bracket; values outside it fall into under/overflow bins
     hi: float
     linear_only: bool = False
     value: float | None = None
     done: bool = False
 
 
-def _bucket_expr(v: Column, t: _Target, buckets: int) -> tuple[Column, bool]:
+def _bucket_sql(v: str, t: _Target, buckets: int) -> str:
     use_log = not t.linear_only and _wide(t.lo, t.hi)
+    pos = None
     if use_log:
         a, b = _log_scale(t.lo), _log_scale(t.hi)
         if b > a:
-            scaled = F.signum(v) * F.log1p(F.abs(v))
-            pos = (scaled - F.lit(a)) / F.lit(b - a)
-        else:
-            use_log = False
-    if not use_log:
+            pos = f"((signum({v}) * ln(1D + abs({v})) - {_num(a)}) / {_num(b - a)})"
+    if pos is None:
         half_width = t.hi * 0.5 - t.lo * 0.5
         if half_width > 0:
-            pos = (v * 0.5 - F.lit(t.lo * 0.5)) / F.lit(half_width)
+            pos = f"(({v} * 0.5D - {_num(t.lo * 0.5)}) / {_num(half_width)})"
+        elif t.hi > t.lo:
+            pos = f"(({v} - {_num(t.lo)}) / {_num(t.hi - t.lo)})"
         else:
-            pos = (v - F.lit(t.lo)) / F.lit(t.hi - t.lo)
-    b = F.least(F.greatest(F.floor(pos * buckets), F.lit(0)), F.lit(buckets - 1))
-    return F.when((v >= F.lit(t.lo)) & (v <= F.lit(t.hi)), b), use_log
+            pos = "0D"
+    inside = f"least(greatest(CAST(floor({pos} * {buckets}) AS INT), 0), {buckets - 1})"
+    return (f"CASE WHEN NOT {_finite_sql(v)} THEN NULL WHEN {v} < {_num(t.lo)} THEN -1 "
+            f"WHEN {v} > {_num(t.hi)} THEN {buckets} ELSE {inside} END")
 
 
 def order_statistics(
@@ -116,14 +155,18 @@ def order_statistics(
     requests: list[tuple[str, int]],
     summary: dict[str, ColumnSummary] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    brackets: dict[tuple[str, int], tuple[float, float]] | None = None,
 ) -> dict[tuple[str, int], float | None]:
     """Exact value at each 1-based rank among a column's non-null values.
 
     Values sort ascending with -Infinity first and +Infinity last. A rank
-    outside 1..n gives None. ``df`` should be persisted or checkpointed by the
-    caller, since it is scanned once per refinement pass.
+    outside 1..n gives None. ``brackets`` may give a likely value range per
+    request (from a sketch); values outside it are still counted, so a wrong
+    bracket costs a pass, never a wrong answer. ``df`` should be persisted or
+    checkpointed by the caller, since it is scanned once per pass.
     """
     summary = summary if summary is not None else summarize(df, sorted({c for c, _ in requests}))
+    brackets = brackets or {}
     result: dict[tuple[str, int], float | None] = {}
     open_targets: dict[tuple[str, int], _Target] = {}
     for col, rank in requests:
@@ -137,7 +180,10 @@ def order_statistics(
         elif s.lo == s.hi:
             result[(col, rank)] = float(s.lo)
         else:
-            open_targets[(col, rank)] = _Target(col, rank - s.neg_inf, float(s.lo), float(s.hi))
+            lo, hi = brackets.get((col, rank), (s.lo, s.hi))
+            lo = min(max(float(lo), s.lo), s.hi) if lo is not None and math.isfinite(lo) else float(s.lo)
+            hi = max(min(float(hi), s.hi), lo) if hi is not None and math.isfinite(hi) else float(s.hi)
+            open_targets[(col, rank)] = _Target(col, rank - s.neg_inf, lo, hi)
 
     for _ in range(MAX_PASSES):
         todo = [t for t in open_targets.values() if not t.done]
@@ -148,14 +194,12 @@ def order_statistics(
             probes[(t.col, t.lo, t.hi, t.linear_only)].append(t)
         structs, probe_targets = [], []
         for pid, (key, targets) in enumerate(probes.items()):
-            v = F.col(key[0]).cast("double")
-            bexpr, _ = _bucket_expr(v, targets[0], buckets)
-            structs.append(F.struct(F.lit(pid).alias("p"), bexpr.alias("b"), v.alias("v")))
+            v = f"CAST({_q(key[0])} AS DOUBLE)"
+            structs.append(f"named_struct('p', {pid}, 'b', {_bucket_sql(v, targets[0], buckets)}, 'v', {v})")
             probe_targets.append(targets)
         rows = (
-            df.select(F.explode(F.array(*structs)).alias("e"))
-            .select("e.p", "e.b", "e.v")
-            .filter(F.col("b").isNotNull())
+            df.selectExpr(f"inline(array({', '.join(structs)}))")
+            .filter("b IS NOT NULL")
             .groupBy("p", "b")
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .collect()
@@ -175,7 +219,6 @@ def order_statistics(
                     raise RuntimeError(f"rank {t.k} not found for {t.col}")
                 if (lo, hi) == (t.lo, t.hi):
                     t.linear_only = True
-                t.k -= before
                 t.lo, t.hi = float(lo), float(hi)
                 if t.lo == t.hi:
                     t.value, t.done = t.lo, True
@@ -214,18 +257,28 @@ def exact_quantiles(
     values for an even count. Columns without values give None.
     """
     cols = sorted(probs)
-    summary = summary if summary is not None else summarize(df, cols)
+    if summary is None:
+        eps = 3.0 / SKETCH_ACCURACY
+        sketch = {c: sorted({min(max(p + d, 0.0), 1.0) for p in probs[c] for d in (-eps, eps)}) for c in cols}
+        summary = summarize(df, cols, sketch)
     plan: dict[tuple[str, float], tuple[int, int, float]] = {}
     requests: set[tuple[str, int]] = set()
+    brackets: dict[tuple[str, int], tuple[float, float]] = {}
     for c in cols:
-        n = summary[c].n
+        s = summary[c]
         for p in probs[c]:
-            if n == 0:
+            if s.n == 0:
                 continue
-            r1, r2, frac = quantile_ranks(n, p)
+            r1, r2, frac = quantile_ranks(s.n, p)
             plan[(c, p)] = (r1, r2, frac)
             requests.update({(c, r1), (c, r2)})
-    values = order_statistics(df, sorted(requests), summary)
+            if s.sketch:
+                eps = 3.0 / SKETCH_ACCURACY
+                lo = s.sketch.get(min(max(p - eps, 0.0), 1.0))
+                hi = s.sketch.get(min(max(p + eps, 0.0), 1.0))
+                if lo is not None and hi is not None:
+                    brackets[(c, r1)] = brackets[(c, r2)] = (lo, hi)
+    values = order_statistics(df, sorted(requests), summary, brackets=brackets)
     out: dict[str, list[float | None]] = {}
     for c in cols:
         row = []
@@ -254,8 +307,9 @@ def approx_quantiles(
     cols = sorted(probs)
     if not cols:
         return {}
-    row = df.agg(*[
-        F.percentile_approx(F.col(c).cast("double"), probs[c], accuracy).alias(f"q{i}") for i, c in enumerate(cols)
+    row = df.selectExpr(*[
+        f"percentile_approx(CAST({_q(c)} AS DOUBLE), array({', '.join(_num(p) for p in probs[c])}), {accuracy}) AS q{i}"
+        for i, c in enumerate(cols)
     ]).first()
     return {c: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs[c]))
             for i, c in enumerate(cols)}

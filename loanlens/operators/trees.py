@@ -120,50 +120,71 @@ class TreeBundle:
         return [f.name for f in self.features]
 
     # -- compiled expressions -------------------------------------------------
-    def input_columns(self, df_columns: list[str]) -> list[Column]:
-        """The transformed model inputs, in model order."""
+    def input_sql(self, df_columns: list[str]) -> list[str]:
+        """SQL for the transformed model inputs, in model order."""
         present = set(df_columns)
-        return [_model_input(f, F.col(f.name) if f.name in present else None) for f in self.features]
+        return [_model_input_sql(f, f.name in present) for f in self.features]
 
-    def margin(self, inputs: list[Column]) -> Column:
-        exprs = [_tree_expr(t, 0, inputs) for _, t in sorted(self.trees().items())]
-        total = exprs[0]
-        for e in exprs[1:]:
-            total = total + e
-        return total
+    def margin_sql(self, inputs: list[str]) -> str:
+        """SQL for the margin: the sum over trees of the reached leaf value."""
+        return " + ".join(f"({_tree_sql(t, 0, inputs)})" for _, t in sorted(self.trees().items()))
+
+    def with_inputs(self, df: DataFrame, prefix: str = "_x") -> tuple[DataFrame, list[str]]:
+        """Append the transformed inputs as columns ``_x0, _x1, ...``."""
+        names = [f"{prefix}{j}" for j in range(len(self.features))]
+        exprs = [f"{e} AS {n}" for e, n in zip(self.input_sql(df.columns), names)]
+        return df.selectExpr("*", *exprs), names
 
     def score(self, df: DataFrame, margin_col: str = "MARGIN", prob_col: str = "PROBABILITY") -> DataFrame:
         """Append the margin (log-odds) and default probability to each row."""
-        m = self.margin(self.input_columns(df.columns))
-        return df.withColumn(margin_col, m).withColumn(prob_col, probability(F.col(margin_col)))
+        staged, names = self.with_inputs(df)
+        scored = staged.selectExpr("*", f"{self.margin_sql(names)} AS {margin_col}")
+        return scored.withColumn(prob_col, probability(F.col(margin_col))).drop(*names)
 
 
 def probability(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def _model_input(f: ModelFeature, c: Column | None) -> Column:
+def sql_string(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(x: float) -> str:
+    if x != x:
+        return "double('NaN')"
+    if x in (float("inf"), float("-inf")):
+        return "double('Infinity')" if x > 0 else "double('-Infinity')"
+    return repr(float(x)) + "D"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _model_input_sql(f: ModelFeature, present: bool) -> str:
     if f.kind == "category":
-        if c is None:
-            return F.lit(0.0)
-        cats = F.array(*[F.lit(v) for v in (f.categories or ())])
-        return F.coalesce(F.array_position(cats, c.cast("string")) - 1, F.lit(-1)).cast("double")
+        if not present:
+            return "0D"
+        cats = ", ".join(sql_string(v) for v in (f.categories or ()))
+        arr = f"array({cats})" if cats else "CAST(array() AS ARRAY<STRING>)"
+        return f"CAST(coalesce(array_position({arr}, CAST({_q(f.name)} AS STRING)) - 1, -1) AS DOUBLE)"
     scale = f.scale if f.scale not in (None, 0) else 1.0
     mean = f.mean if f.mean is not None else 0.0
-    if c is None:
-        return F.lit((0.0 - mean) / scale)
-    return (c.cast("double") - F.lit(mean)) / F.lit(scale)
+    if not present:
+        return sql_double((0.0 - mean) / scale)
+    return f"((CAST({_q(f.name)} AS DOUBLE) - {sql_double(mean)}) / {sql_double(scale)})"
 
 
-def _tree_expr(nodes: dict[int, Node], node_id: int, inputs: list[Column]) -> Column:
+def _tree_sql(nodes: dict[int, Node], node_id: int, inputs: list[str]) -> str:
     n = nodes[node_id]
     if n.is_leaf:
-        return F.lit(float(n.leaf_value or 0.0))
+        return sql_double(float(n.leaf_value or 0.0))
     x = inputs[n.feature_index]
-    below = x < F.lit(n.threshold)
-    go_left = (x.isNull() | below) if n.missing_left else below
-    return F.when(go_left, _tree_expr(nodes, n.left_child, inputs)).otherwise(
-        _tree_expr(nodes, n.right_child, inputs))
+    below = f"{x} < {sql_double(n.threshold)}"
+    go_left = f"({x} IS NULL OR {below})" if n.missing_left else below
+    return (f"CASE WHEN {go_left} THEN {_tree_sql(nodes, n.left_child, inputs)} "
+            f"ELSE {_tree_sql(nodes, n.right_child, inputs)} END")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
