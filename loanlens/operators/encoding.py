@@ -66,6 +66,38 @@ def _small_vocab(df: DataFrame, cols: list[str]) -> bool:
     return all(row[f"d{i}"] <= 10_000 for i in range(len(cols)))
 
 
+@dataclass
+class OneHotEncoder:
+    """One 0/1 indicator column ``<col>_<value>`` per observed value of each string column.
+
+    The vocabulary is the sorted distinct values fitted once (size checked);
+    NULL and unseen values set no indicator. The output keeps the other
+    columns first, in their order, then each encoded column's indicators in
+    value order, so the width is fixed by the fit, not by the scored rows.
+    """
+
+    columns: list[str] | None = None
+    vocab: dict[str, list[str]] = field(default_factory=dict)
+
+    def fit(self, df: DataFrame) -> "OneHotEncoder":
+        labels = LabelEncoder(self.columns).fit(df)
+        self.columns, self.vocab = labels.columns, labels.vocab
+        return self
+
+    def names(self) -> list[str]:
+        return [f"{c}_{v}" for c in self.columns or [] for v in self.vocab[c]]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        encoded = set(self.columns or [])
+        kept = [c for c in df.columns if c not in encoded]
+        clash = set(kept) & set(self.names())
+        if clash:
+            raise ValueError(f"indicator names collide with existing columns: {sorted(clash)}")
+        flags = [F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{c}_{v}")
+                 for c in self.columns or [] for v in self.vocab[c]]
+        return df.select(*kept, *flags)
+
+
 def first_appearance_dictionary(df: DataFrame, value: str, order: str) -> DataFrame:
     """(value, code, first_key): codes by first appearance in ascending ``order``.
 

@@ -22,6 +22,12 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.transform(ft).select(KEY, *enc.columns)
 
 
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with each categorical feature spread into 0/1 indicator columns."""
+    ft = feature_table(spark, data_dir)
+    return encoding.OneHotEncoder().fit(ft).transform(ft)
+
+
 def factorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupation codes by first appearance in ascending applicant id."""
     app = read_table(spark, data_dir, "application_train")

@@ -112,3 +112,27 @@ def test_standard_scale_population_deviation(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, c double")
     out = encoding.StandardScaler(columns=["a", "c"]).fit(df).transform(df).collect()
     assert [tuple(r) for r in out] == [(-1.0, 0.0), (1.0, 0.0)]
+
+
+def test_one_hot_matches_pandas_dummies(spark):
+    import pandas as pd
+
+    rows = [(1, "b", 2.0, "x"), (2, "a", None, None), (3, "b", 1.0, "y"), (3, "b", 1.0, "y"), (4, None, 0.5, "x"),
+            (5, "Ä", 3.0, "x")]
+    df = spark.createDataFrame(rows, "K long, s string, v double, t string")
+    enc = encoding.OneHotEncoder().fit(df)
+    got = enc.transform(df)
+    expected = pd.get_dummies(pd.DataFrame(rows, columns=["K", "s", "v", "t"]), columns=["s", "t"], dtype=int)
+    assert got.columns == list(expected.columns)
+    key = [tuple(None if isinstance(x, float) and math.isnan(x) else x for x in r)
+           for r in expected.itertuples(index=False)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(key, key=str)
+    # unseen values and NULL set no indicator at scoring time
+    new = spark.createDataFrame([(9, "zz", 1.0, None)], "K long, s string, v double, t string")
+    assert tuple(enc.transform(new).first())[2:] == (0,) * len(enc.names())
+
+
+def test_one_hot_rejects_name_clash(spark):
+    df = spark.createDataFrame([("a", 1)], "s string, s_a int")
+    with pytest.raises(ValueError):
+        encoding.OneHotEncoder().fit(df).transform(df)
