@@ -25,7 +25,7 @@ DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 def _checked(values: list, col: str) -> list:
     if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{col}: {len(values)} categories exceed the limit of {MAX_CATEGORIES}")
+        raise ValueError(f"{col}: more than {MAX_CATEGORIES} categories")
     return values
 
 
@@ -51,7 +51,8 @@ class LabelEncoder:
                 if _small_vocab(df, cols) else None
             for i, c in enumerate(cols):
                 vals = row[f"v{i}"] if row is not None else [
-                    r[0] for r in df.select(c).distinct().filter(F.col(c).isNotNull()).orderBy(c).collect()]
+                    r[0] for r in df.select(c).distinct().filter(F.col(c).isNotNull()).orderBy(c)
+                    .limit(MAX_CATEGORIES + 1).collect()]
                 self.vocab[c] = _checked(sorted(vals), c)
         return self
 
@@ -115,8 +116,8 @@ def first_appearance_dictionary(df: DataFrame, value: str, order: str) -> DataFr
 
 def factorize(df: DataFrame, col: str, order: str) -> tuple[DataFrame, dict]:
     """Replace ``col`` by its first-appearance code (NULL -> -1)."""
-    dictionary = {r["value"]: r["code"] for r in first_appearance_dictionary(df, col, order).collect()
-                  if r["value"] is not None}
+    coded = first_appearance_dictionary(df, col, order).filter(F.col("value").isNotNull())
+    dictionary = {r["value"]: r["code"] for r in coded.orderBy("code").limit(MAX_CATEGORIES + 1).collect()}
     values = [v for v, _ in sorted(dictionary.items(), key=lambda kv: kv[1])]
     return df.withColumn(col, lookup_code(F.col(col), _checked(values, col))), dictionary
 
@@ -142,7 +143,7 @@ def coerce_numeric(df: DataFrame, columns: list[str] | None = None, order: str =
             firsts = out.groupBy(c).agg(F.min(order).alias("_first"))
             w = Window.orderBy(F.col("_first").asc_nulls_last(), F.col(c))
             codes = firsts.filter(F.col(c).isNotNull()).withColumn("_code", F.row_number().over(w) - 1)
-            values = [r[c] for r in codes.orderBy("_code").collect()]
+            values = [r[c] for r in codes.orderBy("_code").limit(MAX_CATEGORIES + 1).collect()]
             out = out.withColumn(c, lookup_code(F.col(c), _checked(values, c)).cast("double"))
         v = F.col(c).cast("double")
         out = out.withColumn(c, F.when(v.isNull() | v.isin(float("inf"), float("-inf")) | F.isnan(v), F.lit(0.0))
