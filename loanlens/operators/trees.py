@@ -19,7 +19,7 @@ shuffle, no Python worker, identical for batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,10 +110,20 @@ class TreeBundle:
 
     # -- structure ------------------------------------------------------------
     def trees(self) -> dict[int, dict[int, Node]]:
-        out: dict[int, dict[int, Node]] = {}
+        """Each tree's nodes reachable from node 0, with malformed nodes made well defined.
+
+        * a node missing a child, or pointing at an absent or enclosing node,
+          is a leaf; a NULL leaf value counts as 0;
+        * a split on no known feature sees a missing input, so every row takes
+          its missing-value branch, and the split is replaced by that child;
+        * a NULL threshold has nothing below it: present inputs go right;
+        * a NULL ``missing_left`` sends missing inputs right; a NULL cover is 0.
+        """
+        raw: dict[int, dict[int, Node]] = {}
         for n in self.nodes:
-            out.setdefault(n.tree_id, {})[n.node_id] = n
-        return out
+            raw.setdefault(n.tree_id, {})[n.node_id] = n
+        n_features = len(self.features)
+        return {t: _well_formed(nodes, n_features) for t, nodes in raw.items()}
 
     @property
     def feature_names(self) -> list[str]:
@@ -127,7 +137,8 @@ class TreeBundle:
 
     def margin_sql(self, inputs: list[str]) -> str:
         """SQL for the margin: the sum over trees of the reached leaf value."""
-        return " + ".join(f"({_tree_sql(t, 0, inputs)})" for _, t in sorted(self.trees().items()))
+        terms = [f"({_tree_sql(t, 0, inputs)})" for _, t in sorted(self.trees().items()) if t]
+        return " + ".join(terms) if terms else "0D"
 
     def with_inputs(self, df: DataFrame, prefix: str = "_x") -> tuple[DataFrame, list[str]]:
         """Append the transformed inputs as columns ``_x0, _x1, ...``."""
@@ -187,6 +198,42 @@ def _tree_sql(nodes: dict[int, Node], node_id: int, inputs: list[str]) -> str:
             f"ELSE {_tree_sql(nodes, n.right_child, inputs)} END")
 
 
+def _well_formed(nodes: dict[int, Node], n_features: int) -> dict[int, Node]:
+    out: dict[int, Node] = {}
+
+    def leaf(n: Node) -> int:
+        out[n.node_id] = Node(n.tree_id, n.node_id, None, None, None, None, None,
+                              float(n.leaf_value or 0.0), float(n.cover or 0.0), None)
+        return n.node_id
+
+    def visit(node_id: int, path: frozenset) -> int | None:
+        n = nodes.get(node_id)
+        if n is None or node_id in path:
+            return None
+        kids = (n.left_child, n.right_child)
+        if any(k is None or k not in nodes or k in path or k == node_id for k in kids):
+            return leaf(n)
+        inner = path | {node_id}
+        if n.feature_index is None or not 0 <= n.feature_index < n_features:
+            routed = visit(n.left_child if n.missing_left else n.right_child, inner)
+            return routed if routed is not None else leaf(n)
+        left, right = visit(n.left_child, inner), visit(n.right_child, inner)
+        if left is None or right is None:
+            return leaf(n)
+        threshold = float("-inf") if n.threshold is None else float(n.threshold)
+        out[node_id] = Node(n.tree_id, node_id, n.feature_index, threshold, bool(n.missing_left), left, right,
+                            None, float(n.cover or 0.0), n.gain)
+        return node_id
+
+    root = visit(0, frozenset())
+    if root is None:
+        return {}
+    if root != 0:
+        # the root itself was a featureless split: the routed child stands in for it
+        out[0] = replace(out[root], node_id=0)
+    return out
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -110,7 +110,10 @@ def assert_rows_close(got_rows, exp_rows, rel: float = 1e-9) -> None:
 
 
 def _key6(r):
-    return tuple((x is None, str(type(_norm(x, 6))), _norm(x, 6) if x is not None else 0) for x in r)
+    """Sort key: values to 6 digits first, so last-bit differences align; full values break ties."""
+    coarse = tuple((x is None, str(type(_norm(x, 6))), _norm(x, 6) if x is not None else 0) for x in r)
+    fine = tuple((x is None, str(type(_norm(x, 15))), _norm(x, 15) if x is not None else 0) for x in r)
+    return coarse, fine
 
 
 def assert_same_rows(df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
