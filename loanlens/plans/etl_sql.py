@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning, roll-up and feature jobs.
+"""DuckDB restatements (SQL text) of the cleaning, roll-up and feature jobs.
 
 Each constant computes the same rows as the job of the same name in
 ``etl_jobs`` over the raw tables registered as views under their own names.

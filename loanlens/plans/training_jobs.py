@@ -10,7 +10,7 @@ rebalance the training rows (SMOTE to 30% then undersample to 80%), tune
 boosted trees with an adaptive search scored on the test rows, refit the
 best and save a deployable bundle.
 
-Tree budgets are a parameter: ``REFERENCE_BUDGET`` is the full workload
+Tree budgets are a parameter: ``FULL_BUDGET`` is the full workload
 (300-tree grid over 48 settings x 3 folds, 25 trials of 100-400 trees);
 ``QUICK_BUDGET`` keeps every setting, fold and trial but fits far fewer
 trees, so that each recipe finishes in minutes on one machine.
@@ -41,7 +41,7 @@ class TrainingBudget:
     parallelism: int = 4
 
 
-REFERENCE_BUDGET = TrainingBudget()
+FULL_BUDGET = TrainingBudget()
 QUICK_BUDGET = TrainingBudget(selection_trees=20, grid_trees=5, trials=25,
                               search_space=training.SearchSpace(n_estimators=(5, 20), max_depth=(3, 6)))
 
