@@ -1,4 +1,4 @@
-"""DuckDB restatements of the fixed-model scoring and metric jobs.
+"""DuckDB restatements of the fixed-model scoring, metric and encoding jobs.
 
 Each constant is a query over the raw tables and the two model tables,
 registered as views under their own names. The model is applied here by
@@ -70,7 +70,8 @@ margins AS (
     LEFT JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.is_leaf
     GROUP BY r.rid
 )
-SELECT r.SK_ID_CURR, r.TARGET, m.margin AS MARGIN, 1 / (1 + exp(-m.margin)) AS PROBABILITY
+SELECT r.SK_ID_CURR, r.TARGET, r.NAME_EDUCATION_TYPE, r.CODE_GENDER, m.margin AS MARGIN,
+       1 / (1 + exp(-m.margin)) AS PROBABILITY
 FROM ft_rows r JOIN margins m ON m.rid = r.rid
 """
 
@@ -165,6 +166,84 @@ SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * sup
        sum(f1 * support) / sum(support), (SELECT CAST(n AS BIGINT) FROM total) FROM with_f1
 """
 
+# The curve walks distinct probabilities from the highest down; an interior
+# point whose step from the previous point equals its step to the next one is
+# dropped, then the (+inf, 0, 0) start is added.
+ROC_CURVE_SQL = f"""
+WITH s AS ({SCORED_SQL}),
+per_score AS (
+    SELECT PROBABILITY AS p, count(*) FILTER (WHERE TARGET = 1) AS pos, count(*) FILTER (WHERE TARGET = 0) AS neg
+    FROM s GROUP BY PROBABILITY
+),
+cum AS (
+    SELECT p, sum(pos) OVER (ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS tp,
+              sum(neg) OVER (ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS fp
+    FROM per_score
+),
+steps AS (
+    SELECT p, tp, fp,
+           lag(tp) OVER (ORDER BY p DESC) AS tp_prev, lag(fp) OVER (ORDER BY p DESC) AS fp_prev,
+           lead(tp) OVER (ORDER BY p DESC) AS tp_next, lead(fp) OVER (ORDER BY p DESC) AS fp_next
+    FROM cum
+),
+totals AS (SELECT sum(pos) AS n_pos, sum(neg) AS n_neg FROM per_score)
+SELECT 'Infinity'::DOUBLE AS threshold, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr
+UNION ALL
+SELECT p, fp / n_neg, tp / n_pos
+FROM steps CROSS JOIN totals
+WHERE tp_prev IS NULL OR tp_next IS NULL
+   OR NOT (tp - tp_prev = tp_next - tp AND fp - fp_prev = fp_next - fp)
+"""
+
+RISK_SEGMENT_SUMMARY_SQL = f"""
+SELECT NAME_EDUCATION_TYPE, CODE_GENDER, count(*) AS n, count(*) FILTER (WHERE PROBABILITY > 0.5) AS high_risk,
+       avg(PROBABILITY) AS mean_probability, avg(TARGET) AS default_rate
+FROM ({SCORED_SQL}) GROUP BY NAME_EDUCATION_TYPE, CODE_GENDER
+"""
+
+# Mean gain over the raw node table's split rows (rows with a left child and
+# a feature), per model feature, normalised to sum to one.
+FEATURE_IMPORTANCE_SQL = """
+WITH gains AS (
+    SELECT feature_index, avg(gain) AS mean_gain FROM model_trees
+    WHERE left_child IS NOT NULL AND feature_index IS NOT NULL GROUP BY feature_index
+),
+per_feature AS (
+    SELECT f.feature, f.feature_index, coalesce(g.mean_gain, 0) AS mean_gain
+    FROM model_features f LEFT JOIN gains g ON g.feature_index = f.feature_index
+),
+total AS (SELECT sum(mean_gain) AS t FROM per_feature)
+SELECT feature, feature_index, CASE WHEN t = 0 OR t IS NULL THEN 0.0 ELSE mean_gain / t END AS importance
+FROM per_feature CROSS JOIN total
+"""
+
+TOP_FEATURES_SQL = f"""
+SELECT rank, feature, importance FROM (
+    SELECT CAST(row_number() OVER (ORDER BY importance DESC, feature) AS INTEGER) AS rank, feature, importance
+    FROM ({FEATURE_IMPORTANCE_SQL})
+) WHERE rank <= 20
+"""
+
+_NUMERIC = [c for c in KEPT_COLUMNS if c not in _STRINGS and c not in ("SK_ID_CURR", "TARGET")]
+_CODED = [c for c in KEPT_COLUMNS if c in _STRINGS]
+
+STANDARD_SCALE_SQL = f"""
+WITH ft AS MATERIALIZED ({FEATURE_TABLE_SQL}),
+moments AS (SELECT {", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _NUMERIC)} FROM ft)
+SELECT SK_ID_CURR, TARGET,
+       {", ".join(f"({c} - m_{c}) / CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 1 ELSE s_{c} END AS {c}"
+                  for c in _NUMERIC)}
+FROM ft CROSS JOIN moments
+"""
+
+LABEL_ENCODE_SQL = f"""
+WITH ft AS MATERIALIZED ({FEATURE_TABLE_SQL}),
+{", ".join(f"d_{c} AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS INTEGER) AS code "
+           f"FROM (SELECT DISTINCT {c} AS v FROM ft WHERE {c} IS NOT NULL))" for c in _CODED)}
+SELECT ft.SK_ID_CURR, {", ".join(f"d_{c}.code AS {c}" for c in _CODED)}
+FROM ft {" ".join(f"LEFT JOIN d_{c} ON d_{c}.v = ft.{c}" for c in _CODED)}
+"""
+
 ORACLES: dict[str, str] = {
     "predict_probability": PREDICT_PROBABILITY_SQL,
     "apply_threshold": APPLY_THRESHOLD_SQL,
@@ -173,4 +252,10 @@ ORACLES: dict[str, str] = {
     "roc_auc": ROC_AUC_SQL,
     "batch_score_metrics": BATCH_SCORE_METRICS_SQL,
     "classification_report": CLASSIFICATION_REPORT_SQL,
+    "roc_curve": ROC_CURVE_SQL,
+    "risk_segment_summary": RISK_SEGMENT_SUMMARY_SQL,
+    "feature_importance": FEATURE_IMPORTANCE_SQL,
+    "top_features": TOP_FEATURES_SQL,
+    "standard_scale": STANDARD_SCALE_SQL,
+    "label_encode": LABEL_ENCODE_SQL,
 }

@@ -9,19 +9,25 @@ from __future__ import annotations
 
 import pytest
 
-from loanlens.plans import scoring_jobs
+from loanlens.plans import prep_jobs, scoring_jobs
 from loanlens.plans.scoring_sql import ORACLES
 from tests.conftest import assert_same_rows
 
 NAMES = ["predict_probability", "apply_threshold", "accuracy", "f1_score", "roc_auc", "batch_score_metrics",
-         "classification_report"]
+         "classification_report", "roc_curve", "risk_segment_summary", "feature_importance", "top_features",
+         "standard_scale", "label_encode"]
+
+
+def job(name):
+    return getattr(scoring_jobs, name, None) or getattr(prep_jobs, name)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_scoring_jobs_match_sql(spark, sf001, name):
-    assert_same_rows(getattr(scoring_jobs, name)(spark, sf001), sf001, ORACLES[name])
+    assert_same_rows(job(name)(spark, sf001), sf001, ORACLES[name])
 
 
-@pytest.mark.parametrize("name", ["predict_probability", "roc_auc", "classification_report"])
+@pytest.mark.parametrize("name", ["predict_probability", "roc_auc", "classification_report", "roc_curve",
+                                  "feature_importance", "label_encode"])
 def test_scoring_jobs_on_odd_model(spark, odd_dir, name):
-    assert_same_rows(getattr(scoring_jobs, name)(spark, odd_dir), odd_dir, ORACLES[name])
+    assert_same_rows(job(name)(spark, odd_dir), odd_dir, ORACLES[name])
