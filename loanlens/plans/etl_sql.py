@@ -280,9 +280,42 @@ FEATURE_TABLE_SIGNED_DAYS_SQL = _cap(
 
 CLASS_COUNTS_SQL = f"SELECT TARGET, count(*) AS n FROM ({FEATURE_TABLE_SQL}) GROUP BY TARGET"
 
+AUDITED_TABLES = ["application_train", "bureau", "previous_application", "installments_payments",
+                  "credit_card_balance"]
+
+
+def _audit(table: str) -> str:
+    """(table, step, column, n) rows for one raw table, as the cleaning pass sees it."""
+    fields = SCHEMAS[table].fields
+    all_null = " AND ".join(f"{f.name} IS NULL" for f in fields)
+    raw = _entry(table)
+    dedup = f"(SELECT DISTINCT * FROM ({raw}) WHERE NOT ({all_null}))"
+    parts = [
+        f"SELECT '{table}' AS \"table\", 'blank_rows' AS step, NULL::VARCHAR AS \"column\", "
+        f"count(*) FILTER (WHERE {all_null}) AS n FROM ({raw})",
+        f"SELECT '{table}', 'duplicate_rows', NULL, (SELECT count(*) FROM ({raw}) WHERE NOT ({all_null})) "
+        f"- (SELECT count(*) FROM {dedup})",
+        f"SELECT '{table}', 'rows', NULL, count(*) FROM {dedup}",
+        f"SELECT '{table}', 'columns', NULL, {len(fields)}",
+    ]
+    for f in fields:
+        if isinstance(f.dataType, T.DoubleType):
+            parts.append(f"SELECT * FROM (SELECT '{table}', 'infinite', '{f.name}', "
+                         f"count(*) FILTER (WHERE isinf({f.name})) AS n FROM {dedup}) WHERE n > 0")
+        if _is_num(f.dataType) and "ID" not in f.name.upper():
+            finite = f" AND NOT isinf({f.name})" if isinstance(f.dataType, T.DoubleType) else ""
+            parts.append(f"SELECT * FROM (SELECT '{table}', 'negative', '{f.name}', "
+                         f"count(*) FILTER (WHERE {f.name} < 0{finite}) AS n FROM {dedup}) WHERE n > 0")
+    return "\nUNION ALL\n".join(parts)
+
+
+CLEANING_AUDIT_SQL = "SELECT \"table\", step, \"column\", CAST(n AS BIGINT) AS n FROM (\n" + \
+    "\nUNION ALL\n".join(_audit(t) for t in AUDITED_TABLES) + "\n)"
+
 ORACLES: dict[str, str] = {
     "drop_blank_rows": DROP_BLANK_ROWS_SQL,
     "drop_duplicate_rows": DROP_DUPLICATE_ROWS_SQL,
+    "cleaning_audit": CLEANING_AUDIT_SQL,
     "nullify_infinite": NULLIFY_INFINITE_SQL,
     "nullify_negatives": NULLIFY_NEGATIVES_SQL,
     "clean_table": CLEAN_TABLE_SQL,

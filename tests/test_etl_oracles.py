@@ -9,7 +9,7 @@ from loanlens.plans.etl_sql import ORACLES
 from tests.conftest import assert_same_rows
 
 FAST = [
-    "drop_blank_rows", "drop_duplicate_rows", "nullify_infinite", "nullify_negatives", "clean_table",
+    "drop_blank_rows", "drop_duplicate_rows", "cleaning_audit", "nullify_infinite", "nullify_negatives", "clean_table",
     "replace_sentinels", "standardize_categoricals", "map_categories", "days_to_years", "income_ratios",
     "payment_ratio", "clean_application", "aggregate_bureau", "aggregate_prev_app", "aggregate_installments",
     "aggregate_credit_card", "applicant_exposure", "join_histories", "missing_profile", "drop_sparse_columns",
