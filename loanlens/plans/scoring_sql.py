@@ -63,8 +63,9 @@ walk AS (
 ),
 -- leaves are added left to right in tree order, so equal inputs give equal margins
 margins AS (
-    SELECT r.rid, coalesce(list_reduce(list(n.leaf_value ORDER BY w.tree_id) FILTER (WHERE n.is_leaf), lambda a, b: a + b), 0)
-           AS margin
+    SELECT r.rid,
+           coalesce(list_reduce(list(n.leaf_value ORDER BY w.tree_id) FILTER (WHERE n.is_leaf),
+                                lambda a, b: a + b), 0) AS margin
     FROM ft_rows r
     LEFT JOIN walk w ON w.rid = r.rid
     LEFT JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.is_leaf
