@@ -19,7 +19,7 @@ NUMERIC_TEXT = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
 def py_reason(body: str):
-    """Reference validation with Python's json module."""
+    """Brute-force validation with Python's json module."""
     try:
         obj = json.loads(body)
     except (ValueError, TypeError):
@@ -41,7 +41,7 @@ def py_reason(body: str):
     return None
 
 
-def test_validation_matches_python_reference(spark, sf001):
+def test_validation_matches_python_json(spark, sf001):
     rows = read_table(spark, sf001, "risk_requests").select("request_id", "body").collect()
     got = {(r["request_id"], r["reason"]) for r in
            request_jobs.validate_requests_job(spark, sf001).select("request_id", "reason").collect()}
@@ -140,3 +140,18 @@ def test_stream_equals_batch_and_survives_restart(spark, sf001, tmp_path):
     assert _answers(streamed) == _answers(request_jobs.score_requests(spark, sf001))
     rejected = spark.read.parquet(*[os.path.join(paths.rejected, d) for d in os.listdir(paths.rejected)])
     assert rejected.count() == streamed.filter("NOT valid").count()
+
+
+def test_look_back_reads_only_recent_epochs(spark, tmp_path):
+    from loanlens.streaming.request_stream import ANSWER_SCHEMA, committed_epochs
+
+    root = str(tmp_path / "scores")
+    rows = {1: "epoch=000000000001.aaaa1111.last=1000", 2: "epoch=000000000002.bbbb2222.last=5000",
+            3: "epoch=000000000003.cccc3333"}
+    for i, name in rows.items():
+        spark.createDataFrame([(i, None, True, None, "Low Risk", 0.1)], ANSWER_SCHEMA) \
+            .write.parquet(f"{root}/{name}")
+    assert sorted(committed_epochs(spark, root)) == [1, 2, 3]
+    assert sorted(r[0] for r in read_answers(spark, root).collect()) == [1, 2, 3]
+    # epoch 1 ended before the cut-off and is skipped; epoch 3 records no time and is always read
+    assert sorted(r[0] for r in read_answers(spark, root, since_ms=3000).collect()) == [2, 3]
