@@ -75,8 +75,8 @@ def roc_auc(df: DataFrame, label: str = "TARGET", score: str = "PROBABILITY") ->
     """One row: exact area under the ROC curve (ties count one half), P and N."""
     counts = running_totals(score_counts(df, label, score), score, ["neg"])
     return counts.agg(
-        (F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)) /
-         (F.sum("pos").cast("double") * F.sum("neg").cast("double"))).alias("roc_auc"),
+        F.try_divide(F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)),
+                     F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("roc_auc"),
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
     ).select(
@@ -94,8 +94,8 @@ def roc_auc_binned(df: DataFrame, label: str = "TARGET", score: str = "PROBABILI
     ordered = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)  # at most `bins` rows
     with_before = binned.withColumn("neg_before", F.coalesce(F.sum("neg").over(ordered), F.lit(0)))
     area = with_before.agg(
-        (F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)) /
-         (F.sum("pos").cast("double") * F.sum("neg").cast("double"))).alias("roc_auc_binned"))
+        F.try_divide(F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)),
+                     F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("roc_auc_binned"))
     exact = roc_auc(df, label, score).select("roc_auc")
     return _pair(area, exact)
 

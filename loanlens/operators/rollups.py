@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from loanlens.operators.cleaning import clean_table, map_categories, standardize_categoricals
 from loanlens.operators.features import KEY, payment_ratio
 
-BUREAU_COLUMNS = ["BUREAU_CREDIT_MEAN", "BUREAU_CREDIT_MAX", "BUREAU_DEBT_MEAN", "BUREAU_DEBT_TOTAL",
-                  "BUREAU_ACTIVE_RATIO"]
-PREV_COLUMNS = ["PREV_CREDIT_MEAN", "PREV_CREDIT_MAX", "PREV_ANNUITY_MEAN", "PREV_DAYS_DECISION_MEAN"]
-INSTALL_COLUMNS = ["INSTALL_PAYMENT_RATIO_MEAN", "INSTALL_PAYMENT_DELAY_MEAN"]
-CARD_COLUMNS = ["CC_BALANCE_MEAN", "CC_LIMIT_MEAN", "CC_DPD_MEAN"]
+#: What each roll-up reads. Rows that agree in the ids among these columns are copies of each other.
+BUREAU_INPUT = [KEY, "SK_ID_BUREAU", "CREDIT_ACTIVE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT"]
+PREV_INPUT = [KEY, "SK_ID_PREV", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_DECISION"]
+CARD_INPUT = [KEY, "SK_ID_PREV", "MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "SK_DPD"]
 
 
 def _keyed(df: DataFrame, signed_days: bool) -> DataFrame:
@@ -32,7 +31,7 @@ def _keyed(df: DataFrame, signed_days: bool) -> DataFrame:
 def aggregate_bureau(bureau: DataFrame, signed_days: bool = False) -> DataFrame:
     """Mean/max credit, mean/total debt (total 0 when all NULL), share of active credits."""
     return (
-        _keyed(bureau, signed_days)
+        _keyed(bureau.select(*BUREAU_INPUT), signed_days)
         .groupBy(KEY)
         .agg(
             F.avg("AMT_CREDIT_SUM").alias("BUREAU_CREDIT_MEAN"),
@@ -47,7 +46,7 @@ def aggregate_bureau(bureau: DataFrame, signed_days: bool = False) -> DataFrame:
 def aggregate_prev_app(prev: DataFrame, signed_days: bool = False) -> DataFrame:
     """Mean/max previous credit, mean annuity, mean decision day."""
     return (
-        _keyed(prev, signed_days)
+        _keyed(prev.select(*PREV_INPUT), signed_days)
         .groupBy(KEY)
         .agg(
             F.avg("AMT_CREDIT").alias("PREV_CREDIT_MEAN"),
@@ -74,7 +73,7 @@ def aggregate_installments(inst: DataFrame, signed_days: bool = False) -> DataFr
 def aggregate_credit_card(cards: DataFrame, signed_days: bool = False) -> DataFrame:
     """Mean balance, credit limit and days past due over all statements."""
     return (
-        _keyed(cards, signed_days)
+        _keyed(cards.select(*CARD_INPUT), signed_days)
         .groupBy(KEY)
         .agg(
             F.avg("AMT_BALANCE").alias("CC_BALANCE_MEAN"),

@@ -9,15 +9,14 @@ a whole class, often half the data, into one task).
 
 Rows with equal keys are identical rows (the hash covers every column), so
 when a quota cuts through such a group any choice of copies gives the same
-result; the copies taken are counted off per partition with offsets computed
-from per-partition counts.
+result: the group is counted and the needed number of copies is flagged.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import seeded_hash
@@ -84,21 +83,20 @@ def select_smallest(df: DataFrame, key: str, label: str | None, quotas: dict, fl
 
 
 def _take_ties(df: DataFrame, col: str, value: float, k: int, flag: str) -> DataFrame:
-    """Flag the first ``k`` rows with ``col == value``, counted partition by partition."""
-    tie = F.col(col) == F.lit(value)
-    staged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_seq", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    per_part = {r["_pid"]: r["n"] for r in staged.filter(tie).groupBy("_pid").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    remaining, quota = k, {}
-    for pid in sorted(per_part):
-        quota[pid] = remaining
-        remaining -= min(per_part[pid], remaining)
-    rank_ok = F.lit(False)
-    for pid, left in quota.items():
-        if left > 0:
-            rank_ok = rank_ok | ((F.col("_pid") == pid) & (F.col("_seq") < F.lit(left)))
-    return staged.withColumn(flag, F.col(flag) | (tie & rank_ok)).drop("_pid", "_seq")
+    """Flag ``k`` of the rows with ``col == value``.
+
+    Such rows are copies of one row (or, after a hash collision, of very few), so they are counted and
+    written out again, the first ``k`` of them flagged.
+    """
+    tie = F.coalesce(F.col(col) == F.lit(value), F.lit(False))
+    columns = [c for c in df.columns if c != flag]
+    counted = df.filter(tie).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    earlier = Window.orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.lit(k) - F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+    copies = (counted.withColumn("_left", left)
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+              .withColumn(flag, F.col("_copy") <= F.col("_left")))
+    return df.filter(~tie).unionByName(copies.select(*df.columns))
 
 
 def split_quotas(counts: dict, total: int) -> dict:

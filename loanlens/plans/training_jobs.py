@@ -13,7 +13,7 @@ best and save a deployable bundle.
 Tree budgets are a parameter: ``FULL_BUDGET`` is the full workload
 (300-tree grid over 48 settings x 3 folds, 25 trials of 100-400 trees);
 ``QUICK_BUDGET`` keeps every setting, fold and trial but fits far fewer
-trees, so that each recipe finishes in minutes on one machine.
+trees, for a quick trial; it is never the default.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ class BaselineRun:
     roc_path: str
 
 
-def run_baseline(spark: SparkSession, data_dir: str, budget: TrainingBudget = QUICK_BUDGET) -> BaselineRun:
+def run_baseline(spark: SparkSession, data_dir: str, budget: TrainingBudget = FULL_BUDGET) -> BaselineRun:
     ft = feature_table(spark, data_dir).drop(KEY)
     train, test = _split(ft)
     enc = encoding.LabelEncoder(columns=string_columns(ft)).fit(train)
@@ -217,7 +217,7 @@ class TunedRun:
     importance_path: str
 
 
-def run_tuned(spark: SparkSession, data_dir: str, budget: TrainingBudget = QUICK_BUDGET) -> TunedRun:
+def run_tuned(spark: SparkSession, data_dir: str, budget: TrainingBudget = FULL_BUDGET) -> TunedRun:
     matrix, enc, scaler = _tuned_matrix(spark, data_dir)
     feats = _features(matrix)
     train, test = _split(matrix)

@@ -10,6 +10,7 @@ returns the same bits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -24,10 +25,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: What a quoted empty field reads as at first; plain "" would be taken for NULL.
+READ_EMPTY = "\x00"
+
 
 def _options(read: bool) -> dict[str, str]:
     opts = {k: v for k, v in CSV_OPTIONS.items() if v is not None}
     if read:
+        opts["emptyValue"] = READ_EMPTY
         opts["enforceSchema"] = "true"
         opts["mode"] = "FAILFAST"
     return opts
@@ -41,4 +46,6 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
 def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read a headered CSV folder with declared column types."""
-    return spark.read.options(**_options(True)).schema(schema).csv(path)
+    df = spark.read.options(**_options(True)).schema(schema).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == READ_EMPTY, "").otherwise(F.col(c)) for c in texts}) if texts else df
