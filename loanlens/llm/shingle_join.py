@@ -29,7 +29,7 @@ from loanlens.llm.text_bytes import shingle_sets
 #: Two sets are linked when 100 * common >= PERCENT * all.
 PERCENT = 80
 #: Counters of the frequency sketch.
-SLOTS = 1 << 20
+SLOTS = 1 << 21
 #: Shingles of one block of a region; a task holds two blocks.
 BLOCK_SHINGLES = 1 << 21
 
@@ -55,9 +55,13 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _boundary(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The boundary shingles of every document: enough of its rarest to meet any similar one."""
+    """The boundary shingles of every document: enough of its rarest to meet any similar one.
+
+    If a pair's first common shingle is the i-th of a document, at most its n - i last ones are common.
+    That bounds the size of the partner. ``sizes`` holds n and, in the lower half, that bound.
+    """
     for batch in batches:
-        ids, kept = [], []
+        ids, kept, sizes = [], [], []
         for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
             n = len(found)
             if not n:
@@ -65,11 +69,15 @@ def _boundary(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator
             enough = n - -(-PERCENT * n // 100) + 1
             order = np.minimum(counts[(found % np.uint64(SLOTS)).astype(np.int64)], 1 << 24).astype(np.uint64)
             order = order << np.uint64(39) | found >> np.uint64(25)
-            kept.append(found[order <= np.partition(order, enough - 1)[enough - 1]])
+            first = np.flatnonzero(order <= np.partition(order, enough - 1)[enough - 1])
+            first = first[np.argsort(order[first])]
+            kept.append(found[first])
+            left = n - np.arange(len(first))
+            sizes.append((n << 32) + (100 + PERCENT) * left // PERCENT - n + 1)
             ids.append(np.full(len(kept[-1]), doc_id, np.int64))
         if ids:
-            yield pa.record_batch([pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(ids))],
-                                  ["shingle", "doc_id"])
+            yield pa.record_batch([pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(ids)),
+                                   pa.array(np.concatenate(sizes))], ["shingle", "doc_id", "sizes"])
 
 
 def link_sets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +130,14 @@ def _region_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _regions(docs: DataFrame, sets: DataFrame, counts: np.ndarray) -> DataFrame:
     """Which regions each distinct set belongs to: doc_id, places (pivot and pair of blocks)."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
-    boundary = docs.mapInArrow(lambda batches: _boundary(batches, shared.value), "shingle long, doc_id long")
-    met = (boundary.select("doc_id", F.expr("min(doc_id) OVER (PARTITION BY shingle)").alias("pivot"),
-                           F.expr("max(doc_id) OVER (PARTITION BY shingle)").alias("last"))
-           .where("pivot < last").select("pivot", "doc_id").distinct())
+    boundary = docs.mapInArrow(lambda batches: _boundary(batches, shared.value), "shingle long, doc_id long, sizes long")
+    # Without a partner of fitting size around a shingle, a document cannot be similar to any other there.
+    over = "OVER (PARTITION BY shingle ORDER BY sizes, doc_id)"
+    size = "shiftright(sizes, 32)"
+    fits = F.expr(f"100 * smaller >= {PERCENT} * {size} OR larger <= (sizes & 4294967295)")
+    met = (boundary.select("doc_id", "sizes", F.expr(f"lag({size}) {over}").alias("smaller"), F.expr(f"lead({size}) {over}").alias("larger"),
+                           F.expr("min(doc_id) OVER (PARTITION BY shingle)").alias("pivot"))
+           .where(fits).select("pivot", "doc_id").distinct())
     members = met.join(sets.where("doc_id = first_id").select("doc_id", "n_shingles").distinct(), "doc_id")
     # Blocks of similar size: a large region is joined by several tasks, one for each pair of blocks.
     before = F.expr("sum(n_shingles) OVER (PARTITION BY pivot ORDER BY n_shingles, doc_id) - n_shingles")
