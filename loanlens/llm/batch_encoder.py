@@ -32,15 +32,12 @@ class BatchEncoder:
     bounds the pieces remembered between batches.
     """
 
-    def __init__(self, path: str, max_words: int = 1 << 20):
+    def __init__(self, path: str, max_words: int = 900_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._max_words = max_words
         one, two, both = ([*self._tokenizer.encode(x, add_special_tokens=False).ids] for x in ("a", "b", "a b"))
         self._lead = "" if both == one + two else " "
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._starts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
 
@@ -74,7 +71,7 @@ class BatchEncoder:
                       if len(body) < len(x) and body and body[-1].isalpha() and body[-1] < "\u0250"]
             whole = set(new).difference(x for x, _ in marked)
             whole.update(y for x, body in marked for y in (body, x[len(body):]) if y not in known)
-            whole = sorted(whole)
+            whole = list(whole)
             self._add(whole, *self._encode_whole(whole))
             if marked := [(x, body) for x, body in marked if x not in known]:
                 starts, lengths = self._entries([known[y] for x, body in marked for y in (body, x[len(body):])])
@@ -87,14 +84,19 @@ class BatchEncoder:
         at = split.offsets.to_numpy() - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
         codes, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        if len(self._known) > self._max_words:
-            self._forget()
+        kept = len(self._known) if len(self._known) >= self._max_words else None
         entry = self._numbers([self._lead + x for x in pieces])[codes]
         if self._lead:
             entry[at[:-1]] = self._numbers([pieces[i] for i in codes[at[:-1]].tolist()]) if len(texts) else 0
         starts, lengths = self._entries(entry)
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return ragged_take(self._ids[0], starts, lengths), np.diff(ends[at])
+        ids = ragged_take(self._ids[0], starts, lengths)
+        if kept is not None:  # the memory is full of earlier, mostly frequent pieces, so new ones go again
+            while len(self._known) > kept:
+                self._known.popitem()
+            self._starts = [self._starts[0][:kept + 1].copy()]
+            self._ids = [self._ids[0][:self._starts[0][-1]].copy()]
+        return ids, np.diff(ends[at])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """One array of ids per text; null counts as empty."""
