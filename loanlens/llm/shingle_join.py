@@ -30,13 +30,15 @@ from loanlens.llm.text_bytes import shingle_sets
 PERCENT = 80
 #: Counters of the frequency sketch.
 SLOTS = 1 << 21
+#: Shingles held back before they are counted or handed on.
+FLUSH = 1 << 19
 #: Shingles of one block of a region; a task holds two blocks.
 BLOCK_SHINGLES = 1 << 21
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and two digests of each document's set; at the end, how many shingles fell on each counter."""
-    counts = np.zeros(SLOTS, np.int64)
+    counts = np.zeros(SLOTS, np.uint32)
     names = ["doc_id", "n_shingles", "set_a", "set_b", "counts"]
     for batch in batches:
         rows, held, waiting = [], [], 0
@@ -44,11 +46,11 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((len(found), found.sum(dtype=np.uint64), (found * (found | np.uint64(1))).sum(dtype=np.uint64)))
             held.append((found % np.uint64(SLOTS)).astype(np.int64))
             waiting += len(found)
-            if waiting > 4 * SLOTS:
-                counts += np.bincount(np.concatenate(held), minlength=SLOTS)
+            if waiting > FLUSH:
+                counts += np.bincount(np.concatenate(held), minlength=SLOTS).astype(np.uint32)
                 held, waiting = [], 0
         if held:
-            counts += np.bincount(np.concatenate(held), minlength=SLOTS)
+            counts += np.bincount(np.concatenate(held), minlength=SLOTS).astype(np.uint32)
         described = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in zip(*rows)] if rows else [pa.nulls(0, pa.int64())] * 3
         yield pa.record_batch([batch.column(0), *described, pa.nulls(len(batch), pa.binary())], names)
     yield pa.record_batch([pa.nulls(1, pa.int64())] * 4 + [pa.array([counts.tobytes()])], names)
@@ -60,8 +62,13 @@ def _boundary(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator
     If a pair's first common shingle is the i-th of a document, at most its n - i last ones are common.
     That bounds the size of the partner. ``sizes`` holds n and, in the lower half, that bound.
     """
+    ids, kept, sizes, waiting = [], [], [], 0
+
+    def rows() -> pa.RecordBatch:
+        columns = [np.concatenate(kept).view(np.int64), np.concatenate(ids), np.concatenate(sizes)]
+        return pa.record_batch([pa.array(x) for x in columns], ["shingle", "doc_id", "sizes"])
+
     for batch in batches:
-        ids, kept, sizes = [], [], []
         for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
             n = len(found)
             if not n:
@@ -74,10 +81,13 @@ def _boundary(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator
             kept.append(found[first])
             left = n - np.arange(len(first))
             sizes.append((n << 32) + (100 + PERCENT) * left // PERCENT - n + 1)
-            ids.append(np.full(len(kept[-1]), doc_id, np.int64))
-        if ids:
-            yield pa.record_batch([pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(ids)),
-                                   pa.array(np.concatenate(sizes))], ["shingle", "doc_id", "sizes"])
+            ids.append(np.full(len(first), doc_id, np.int64))
+            waiting += len(first)
+            if waiting > FLUSH:
+                yield rows()
+                ids, kept, sizes, waiting = [], [], [], 0
+    if ids:
+        yield rows()
 
 
 def link_sets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +170,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = stored(texts.mapInArrow(_described, "doc_id long, n_shingles long, set_a long, set_b long, counts binary"),
                        "shingle_sets")
-    counters = described.where("counts IS NOT NULL").select("counts").rdd.map(lambda r: np.frombuffer(r[0], np.int64))
-    counts = counters.treeReduce(np.add) if described.take(1) else np.zeros(SLOTS, np.int64)
+    counters = described.where("counts IS NOT NULL").select("counts").rdd.map(lambda r: np.frombuffer(r[0], np.uint32))
+    counts = counters.treeReduce(lambda a, b: np.minimum(a.astype(np.uint64) + b, 2**32 - 1).astype(np.uint32)) if described.take(1) else np.zeros(SLOTS, np.uint32)
     rows = described.where("counts IS NULL").drop("counts")
     content = ["n_shingles", "set_a", "set_b"]
     first = rows.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("first_id"))
