@@ -14,7 +14,8 @@ _SPACE = r"[\s\x0b\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2
 _UNSAFE = f"^ | $| {_SPACE}|{_SPACE} "
 #: Marks that close a word and never join it in a token.
 _MARKS = ".,;:!?%&#*$|"
-_SLICE_TEXTS = 2000
+_SLICE_TEXTS = 1000
+_AT_ONCE = 10_000
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -32,7 +33,7 @@ class BatchEncoder:
     bounds the pieces remembered between batches.
     """
 
-    def __init__(self, path: str, max_words: int = 900_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._max_words = max_words
@@ -42,7 +43,9 @@ class BatchEncoder:
         self._ids, self._starts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = []
+        for i in range(0, len(texts), _AT_ONCE):
+            found += [x.ids for x in self._tokenizer.encode_batch_fast(texts[i:i + _AT_ONCE], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
