@@ -16,6 +16,7 @@ _UNSAFE = f"^ | $| {_SPACE}|{_SPACE} "
 _MARKS = ".,;:!?%&#*$|"
 _SLICE_TEXTS = 1000
 _AT_ONCE = 10_000
+_JOINED_WORDS = 200
 
 
 def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -39,6 +40,10 @@ class BatchEncoder:
         self._max_words = max_words
         one, two, both = ([*self._tokenizer.encode(x, add_special_tokens=False).ids] for x in ("a", "b", "a b"))
         self._lead = "" if both == one + two else " "
+        #: Tokens at a word's edge: those that open one after a space, or else those that close one.
+        self._edges = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._edges[[i for token, i in self._tokenizer.get_vocab().items()
+                     if (token.startswith("\u0120") if self._lead else token.endswith("</w>"))]] = True
         self._known: dict[str, int] = {}
         self._ids, self._starts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
 
@@ -49,7 +54,23 @@ class BatchEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
+    def _is_word(self, piece: str) -> bool:
+        """Whether the tokenizer takes ``piece`` as one word: letters alone, after the space that leads it."""
+        return (piece.startswith(self._lead) and piece[len(self._lead):].isalpha()
+                and (piece.isascii() or max(piece) < "\u0250"))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as few texts, which costs less, and tell them apart by the tokens at their edges."""
+        gap = "" if self._lead else " "
+        ids, _ = self._encode_whole([gap.join(words[i:i + _JOINED_WORDS]) for i in range(0, len(words), _JOINED_WORDS)])
+        edges = np.flatnonzero(self._edges[ids])
+        if len(edges) != len(words):  # a letter that the tokenizer splits in two
+            return self._encode_whole(words)
+        return ids, np.diff(edges, append=len(ids)) if self._lead else np.diff(edges, prepend=-1)
+
     def _add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        if not pieces:
+            return
         self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
         self._ids.append(ids)
         self._starts.append(self._starts[-1][-1] + np.cumsum(lengths))
@@ -74,8 +95,10 @@ class BatchEncoder:
                       if len(body) < len(x) and body and body[-1].isalpha() and body[-1] < "\u0250"]
             whole = set(new).difference(x for x, _ in marked)
             whole.update(y for x, body in marked for y in (body, x[len(body):]) if y not in known)
-            whole = list(whole)
-            self._add(whole, *self._encode_whole(whole))
+            words = [x for x in whole if self._is_word(x)]
+            self._add(words, *self._encode_words(words))
+            others = list(whole.difference(words))
+            self._add(others, *self._encode_whole(others))
             if marked := [(x, body) for x, body in marked if x not in known]:
                 starts, lengths = self._entries([known[y] for x, body in marked for y in (body, x[len(body):])])
                 self._add([x for x, _ in marked], ragged_take(self._ids[0], starts, lengths),
