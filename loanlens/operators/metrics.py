@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens.session import durable
+
 DEFAULT_RANGES = 64
 
 
@@ -73,7 +75,7 @@ def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def roc_auc(df: DataFrame, label: str = "TARGET", score: str = "PROBABILITY") -> DataFrame:
     """One row: exact area under the ROC curve (ties count one half), P and N."""
-    counts = running_totals(score_counts(df, label, score), score, ["neg"])
+    counts = running_totals(durable(score_counts(df, label, score)), score, ["neg"])
     return counts.agg(
         F.try_divide(F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)),
                      F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("roc_auc"),
@@ -110,7 +112,7 @@ def _pair(binned: DataFrame, exact: DataFrame) -> DataFrame:
 def roc_curve(df: DataFrame, label: str = "TARGET", score: str = "PROBABILITY") -> DataFrame:
     """(threshold, fpr, tpr): one point per distinct score, collinear interior points dropped,
     with (0, 0) at threshold +Infinity first."""
-    counts = score_counts(df, label, score)
+    counts = durable(score_counts(df, label, score))
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max(score).alias("top")).first()
     P, N, top = totals["P"] or 0, totals["N"] or 0, totals["top"]
     r = running_totals(counts, score, ["pos", "neg"], lag_cols=("pos", "neg"))
