@@ -132,6 +132,26 @@ def roc_curve(df: DataFrame, label: str = "TARGET", score: str = "PROBABILITY")
     return start.unionByName(points)
 
 
+def gains_table(df: DataFrame, label: str = "TARGET", score: str = "PROBABILITY") -> DataFrame:
+    """Per tenth of the rows, riskiest first: size, defaults, mean score, share of defaults caught so far, lift.
+
+    A row's decile is 1 + floor(10 h / N), where h rows have a higher score (to 9 decimals), so tied rows stay
+    together and a decile can be absent. ``captured`` and ``lift`` are NULL when nothing defaulted.
+    """
+    ranked = durable(df.groupBy((-F.round(score, 9)).alias("_rank")).agg(
+        F.count("*").alias("n"), F.count_if(F.col(label) == 1).alias("defaults"), F.sum(score).alias("total")))
+    rows, defaults = ranked.agg(F.sum("n"), F.sum("defaults")).first()
+    tenth = F.expr(f"int(1 + (10 * n_before) div {rows or 1})")
+    deciles = running_totals(ranked, "_rank", ["n"]).groupBy(tenth.alias("decile")).agg(
+        *(F.sum(c).alias(c) for c in ("n", "defaults", "total")))
+    caught = F.sum("defaults").over(Window.orderBy("decile"))  # at most ten rows
+    share = F.col("defaults") / F.col("n")
+    return deciles.select(
+        "decile", "n", "defaults", share.alias("default_rate"), (F.col("total") / F.col("n")).alias("mean_probability"),
+        F.try_divide(caught, F.lit(defaults or 0)).alias("captured"),
+        F.try_divide(share, F.lit((defaults or 0) / (rows or 1))).alias("lift"))
+
+
 def threshold_metrics(df: DataFrame, thresholds: list[float], label: str = "TARGET",
                       score: str = "PROBABILITY") -> DataFrame:
     """(threshold, n, tp, fp, fn, tn) for predictions ``score > threshold``, one pass."""

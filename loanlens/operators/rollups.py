@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.cleaning import clean_table, map_categories, standardize_categoricals
+from loanlens.operators.cleaning import clean_table, map_categories, nullify_infinite, standardize_categoricals
 from loanlens.operators.features import KEY, payment_ratio
 
 #: What each roll-up reads. Rows that agree in the ids among these columns are copies of each other.
@@ -83,17 +83,40 @@ def aggregate_credit_card(cards: DataFrame, signed_days: bool = False) -> DataFr
     )
 
 
+def repayment_record(installments: DataFrame, loans: DataFrame) -> DataFrame:
+    """One row per loan with instalments: how many were due, late and unpaid, both totals, and the longest delay.
+
+    Rows of one instalment number are part payments: the largest amount due and the earliest due day hold,
+    payments add up (reversals subtract) and the last one sets the day paid. Exact copies count once.
+    ``loans`` gives the applicant and the amount lent, NULL for a loan that it lacks.
+    """
+    parts = installments.dropDuplicates().transform(nullify_infinite)
+    paid = parts.groupBy("SK_ID_PREV", "NUM_INSTALMENT_NUMBER").agg(
+        F.max("AMT_INSTALMENT").alias("due"), F.min("DAYS_INSTALMENT").alias("due_day"),
+        F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("paid"), F.max("DAYS_ENTRY_PAYMENT").alias("paid_day"))
+    record = paid.groupBy("SK_ID_PREV").agg(
+        F.count("*").alias("instalments"),
+        F.count_if(F.col("paid_day") > F.col("due_day")).alias("late"),
+        F.count_if(F.col("paid_day").isNull()).alias("unpaid"),
+        F.sum("due").alias("amount_due"), F.sum("paid").alias("amount_paid"),
+        F.max(F.col("paid_day") - F.col("due_day")).alias("max_days_late"))
+    return record.join(loans.select("SK_ID_PREV", KEY, "AMT_CREDIT"), "SK_ID_PREV", "left").select(
+        "SK_ID_PREV", KEY, "AMT_CREDIT", *record.columns[1:])
+
+
 def join_histories(app: DataFrame, *rollups: DataFrame, restandardize: bool = False) -> DataFrame:
     """Left-join each roll-up on SK_ID_CURR; every application row stays once.
 
-    A NULL key matches nothing. The roll-ups hold one row per key, so the row
-    count is preserved. Standardizing the strings again is idempotent on
+    A NULL key matches nothing; such rows are spread over all tasks by a hash of
+    their values. The roll-ups hold one row per key, so the row count is preserved. Standardizing the strings again is idempotent on
     cleaned applications and the roll-ups carry no strings, so it is skipped
     unless ``restandardize`` asks for it.
     """
-    out = app
+    out = app.withColumn("_spread", F.coalesce(F.col(KEY), F.xxhash64(*app.columns)))
     for r in rollups:
-        out = out.join(r, on=KEY, how="left")
+        matches = (F.col("_spread") == F.col("_key")) & F.col(KEY).isNotNull()
+        out = out.join(r.withColumnRenamed(KEY, "_key"), matches, "left").drop("_key")
+    out = out.drop("_spread")
     return out.transform(standardize_categoricals) if restandardize else out
 
 

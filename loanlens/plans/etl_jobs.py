@@ -124,6 +124,12 @@ def applicant_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.join_histories(app, bureau)
 
 
+def loan_repayment_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was due, what was paid and how late, for every earlier loan."""
+    return rollups.repayment_record(read_table(spark, data_dir, "installments_payments"),
+                                    read_table(spark, data_dir, "previous_application"))
+
+
 def join_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned applications with the four history roll-ups, 32 columns."""
     return joined_applicants(read_credit_tables(spark, data_dir))

@@ -312,7 +312,28 @@ def _audit(table: str) -> str:
 CLEANING_AUDIT_SQL = "SELECT \"table\", step, \"column\", CAST(n AS BIGINT) AS n FROM (\n" + \
     "\nUNION ALL\n".join(_audit(t) for t in AUDITED_TABLES) + "\n)"
 
+LOAN_REPAYMENT_RECORD_SQL = """
+WITH parts AS (
+    SELECT DISTINCT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_VERSION, NUM_INSTALMENT_NUMBER,
+        DAYS_INSTALMENT, DAYS_ENTRY_PAYMENT, AMT_INSTALMENT, AMT_PAYMENT
+    FROM installments_payments
+), instalment AS (
+    SELECT SK_ID_PREV, NUM_INSTALMENT_NUMBER,
+        max(AMT_INSTALMENT) FILTER (isfinite(AMT_INSTALMENT)) AS due,
+        min(DAYS_INSTALMENT) FILTER (isfinite(DAYS_INSTALMENT)) AS due_day,
+        coalesce(sum(AMT_PAYMENT) FILTER (isfinite(AMT_PAYMENT)), 0) AS paid,
+        max(DAYS_ENTRY_PAYMENT) FILTER (isfinite(DAYS_ENTRY_PAYMENT)) AS paid_day
+    FROM parts GROUP BY ALL
+)
+SELECT i.SK_ID_PREV, any_value(p.SK_ID_CURR) AS SK_ID_CURR, any_value(p.AMT_CREDIT) AS AMT_CREDIT,
+    count(*) AS instalments, count(*) FILTER (paid_day > due_day) AS late, count(*) FILTER (paid_day IS NULL) AS unpaid,
+    sum(due) AS amount_due, sum(paid) AS amount_paid, max(paid_day - due_day) AS max_days_late
+FROM instalment i LEFT JOIN previous_application p USING (SK_ID_PREV)
+GROUP BY i.SK_ID_PREV
+"""
+
 ORACLES: dict[str, str] = {
+    "loan_repayment_record": LOAN_REPAYMENT_RECORD_SQL,
     "drop_blank_rows": DROP_BLANK_ROWS_SQL,
     "drop_duplicate_rows": DROP_DUPLICATE_ROWS_SQL,
     "cleaning_audit": CLEANING_AUDIT_SQL,

@@ -94,6 +94,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_curve(scored_features(spark, data_dir))
 
 
+def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many defaulters each tenth of the applicants holds, ranked by predicted risk."""
+    return metrics.gains_table(batch_scores(spark, data_dir))
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(batch_scores(spark, data_dir))
 

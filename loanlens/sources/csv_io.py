@@ -9,10 +9,12 @@ returns the same bits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.sources.tables import RAW_TABLES, SCHEMAS, read_table, table_path
+
 CSV_OPTIONS = {
     "header": "true",
     "quoteAll": "false",
@@ -49,3 +51,38 @@ def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     df = spark.read.options(**_options(True)).schema(schema).csv(path)
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return df.withColumns({c: F.when(F.col(c) == READ_EMPTY, "").otherwise(F.col(c)) for c in texts}) if texts else df
+
+
+#: Texts that stand for a missing value in exports.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                  "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headered CSV export made by another tool, matching columns by name.
+
+    A field that is exactly one of ``MISSING_TOKENS`` is NULL, quoted or not, also in string columns. Whole
+    numbers may end in ``.0``, which tools add to columns with gaps; any other text that isn't of the column's
+    type is an error, as is a missing file or column. Since fields may hold line breaks, each file is read by
+    one task: a large export should come in several files.
+    """
+    raw = spark.read.options(header=True, multiLine=True, escape='"', encoding="UTF-8", mode="FAILFAST").csv(path)
+
+    def typed(field: T.StructField) -> Column:
+        text = F.when(~F.col(field.name).isin(MISSING_TOKENS), F.col(field.name))
+        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+            text = F.regexp_replace(text, r"\.0*\s*$", "")
+        return text.cast(field.dataType).alias(field.name)
+
+    return raw.select(*map(typed, schema.fields))
+
+
+def import_exports(spark: SparkSession, exports: str, target: str) -> dict[str, DataFrame]:
+    """Turn the exports ``<table>.csv`` of the five credit tables into typed tables in the new folder ``target``.
+
+    The feature job can then read ``target`` like any other data folder.
+    """
+    tables = {name: read_export(spark, f"{exports}/{name}.csv", SCHEMAS[name]) for name in RAW_TABLES}
+    for name, table in tables.items():
+        table.write.parquet(table_path(target, name))
+    return {name: read_table(spark, target, name) for name in RAW_TABLES}

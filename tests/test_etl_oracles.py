@@ -13,7 +13,7 @@ FAST = [
     "replace_sentinels", "standardize_categoricals", "map_categories", "days_to_years", "income_ratios",
     "payment_ratio", "clean_application", "aggregate_bureau", "aggregate_prev_app", "aggregate_installments",
     "aggregate_credit_card", "applicant_exposure", "join_histories", "missing_profile", "drop_sparse_columns",
-    "fill_constant",
+    "fill_constant", "loan_repayment_record",
 ]
 SLOW = ["impute_median", "cap_outliers", "feature_table", "feature_table_signed_days", "class_counts"]
 
