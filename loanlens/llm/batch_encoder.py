@@ -25,6 +25,11 @@ def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return flat[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """The texts as Python strings, converted at once instead of one by one."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 class BatchEncoder:
     """Encodes texts exactly as the tokenizer file does, special tokens read as plain text.
 
@@ -109,11 +114,11 @@ class BatchEncoder:
         split = pc.split_pattern(texts, " ")
         at = split.offsets.to_numpy() - split.offsets[0].as_py()
         coded = split.flatten().dictionary_encode()
-        codes, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        codes, pieces = coded.indices.to_numpy(), coded.dictionary
         kept = len(self._known) if len(self._known) >= self._max_words else None
-        entry = self._numbers([self._lead + x for x in pieces])[codes]
+        entry = self._numbers(_strings(pc.binary_join_element_wise(self._lead, pieces, "")))[codes]
         if self._lead:
-            entry[at[:-1]] = self._numbers([pieces[i] for i in codes[at[:-1]].tolist()]) if len(texts) else 0
+            entry[at[:-1]] = self._numbers(_strings(pieces.take(pa.array(codes[at[:-1]]))))
         starts, lengths = self._entries(entry)
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = ragged_take(self._ids[0], starts, lengths)
