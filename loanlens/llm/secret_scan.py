@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,6 +33,7 @@ BASE_RULES = (
 )
 RULES = (*BASE_RULES, Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 27))
 MASK = "[secret]"
+BLOCK = 256
 
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
@@ -85,17 +87,46 @@ def _spans(rule: Rule, rank: int) -> Column:
         m["gap"].alias("gap"), m["size"].alias("size"), m["kept"].alias("kept")))
 
 
-def _masked(rule: Rule) -> Column:
-    """The column ``text`` with the rule's secrets replaced."""
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, first: int, step: Callable[[Column, Column], Column]) -> Column:
+    """``first`` and the state after each of ``items``. Appending copies an array, so the states grow in blocks."""
+    longer = lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item)))
+    last = lambda done: F.element_at(F.element_at(done, -1), -1)
+    add = lambda done, block: F.concat(done, F.array(F.slice(F.aggregate(block, F.array(last(done)), longer), 2, BLOCK)))
+    starts = lambda held: F.sequence(F.lit(1), F.greatest(F.size(held), F.lit(1)), F.lit(BLOCK))
+    blocks = _with(items, lambda held: F.transform(starts(held), lambda at: F.slice(held, at, BLOCK)))
+    return F.flatten(F.aggregate(blocks, F.array(F.array(F.lit(first).cast("long"))), add))
+
+
+def _hidden(rule: Rule) -> Column:
+    """Begin and end of each secret of a rule, in bytes of the column ``text``."""
     matches, around = _matches(rule)
+    sizes = F.zip_with(around, matches, lambda before, match: F.octet_length(before) + F.octet_length(match))
+    ends = _running(F.slice(sizes, 1, F.size(matches)), 0, lambda end, size: end + size)
 
-    def mask(match: Column) -> Column:
+    def span(end: Column, match: Column) -> Column:
         secret = _secret(rule, match)
-        opening = F.left(match, F.length(match) - F.length(secret))
-        return F.when(F.length(secret) >= rule.min_length, F.concat(opening, F.lit(MASK))).otherwise(match)
+        return F.when(F.length(secret) >= rule.min_length,
+                      F.struct((end - F.octet_length(secret)).alias("begin"), end.alias("end")))
+
+    return F.array_compact(F.zip_with(F.slice(ends, 2, F.size(matches)), matches, span))
+
+
+def _masked(spans: Column) -> Column:
+    """The column ``text`` with ``spans`` replaced; those that overlap or touch get one mask."""
+    def mask(spans: Column, ends: Column, text: Column) -> Column:
+        cut = lambda begin, end: F.substring(text, (begin + 1).cast("int"), (end - begin).cast("int")).cast("string")
+        parts = F.zip_with(spans, ends, lambda span, end: F.when(
+            span["begin"] > end, F.concat(cut(F.greatest(end, F.lit(0)), span["begin"]), F.lit(MASK))))
+        return F.concat(F.array_join(parts, ""), cut(F.element_at(ends, -1), F.octet_length(text)))
 
-    return F.array_join(F.zip_with(around, F.transform(matches, mask),
-                                   lambda before, match: F.concat(before, F.coalesce(match, F.lit("")))), "")
+    text = F.make_valid_utf8("text").cast("binary")  # bytes, unlike characters, are found without reading all before them
+    ends = lambda spans: _running(spans, -1, lambda end, span: F.greatest(end, span["end"]))
+    return _with(F.array_sort(spans), lambda s: _with(ends(s), lambda e: _with(text, lambda t: mask(s, e, t))))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -118,14 +149,13 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[secret]``; all rows and columns stay.
 
-    Kinds are replaced one after another, so a secret that two kinds share is replaced once.
+    All kinds are looked for in the text as given; secrets that overlap or touch are replaced as one.
     """
-    columns = docs.columns
     checked, check = _with_candidates(docs, rules)
-    for rule in rules:
-        holds = check[rule.kind] & F.col("text").rlike(rule.pattern)
-        checked = checked.withColumn("text", F.when(holds, _masked(rule)).otherwise(F.col("text")))
-    return checked.select(*columns)
+    hidden = [F.when(check[rule.kind] & F.col("text").rlike(rule.pattern), _hidden(rule)) for rule in rules]
+    text = _with(F.flatten(F.array_compact(F.array(*hidden))),
+                 lambda spans: F.when(F.size(spans) > 0, _masked(spans)).otherwise(F.col("text")))
+    return checked.withColumn("text", text).select(*docs.columns)
 
 
 def _listed(only: Column) -> Column:
