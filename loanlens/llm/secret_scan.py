@@ -31,7 +31,10 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-RULES = (*BASE_RULES, Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 27))
+#: Up to the END line, over headers, escaped line breaks and quotes; without one, as far as letters of a key go.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|[A-Za-z0-9+/=\s]*)")
+RULES = (*BASE_RULES, Rule("private_key", PRIVATE_KEY, 0, 27))
 MASK = "[secret]"
 BLOCK = 256
 
