@@ -127,6 +127,10 @@ class SmallWorld:
             who[rows] = np.take_along_axis(np.hstack([who[rows], reached]), order, 1)
             waiting[rows] = np.take_along_axis(np.hstack([waiting[rows], fresh]), order, 1)
 
+    def nearest(self, queries: np.ndarray, width: int) -> np.ndarray:
+        """For each query the similarities of the best vectors that a beam of ``width`` finds, highest first."""
+        return self._beam(0, queries, self._descend(0, queries), width)[0]
+
     def within(self, queries: np.ndarray, floor: float, width: int, slack: float) -> list[np.ndarray]:
         """For each query the vectors of at least ``floor`` similarity that a beam of ``width`` leads to.
 

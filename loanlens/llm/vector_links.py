@@ -18,7 +18,7 @@ from loanlens.llm.text_bytes import mix
 
 COSINE = 0.98
 SHARD_VECTORS = 8192
-#: First beam width and slack; both double until the audit finds every link that a full comparison has.
+#: First beam width and slack; both double until the audit finds all that a full comparison does.
 BEAM, SLACK = 16, 0.005
 AUDIT_EVERY = 50
 #: Rounding of single-precision similarities, which only choose what double precision then checks.
@@ -54,14 +54,18 @@ def search_shard(queries: np.ndarray, unit: np.ndarray, graph: SmallWorld) -> li
     """For each query the numbers of all vectors of a shard within ``COSINE``, checked in double precision.
 
     Every ``AUDIT_EVERY``-th query is compared with the whole shard. While the graph misses any of their
-    links, the beam widens; once it would cover an eighth of the shard, every query is compared with all.
+    links or of their two nearest vectors, which exist even where links are rare, the beam widens; once it
+    would cover an eighth of the shard, every query is compared with all.
     """
     beam, slack = BEAM, SLACK
     audit = queries[::AUDIT_EVERY]
-    expected = (audit @ unit.T >= COSINE).sum()
+    similarity = np.sort(audit @ unit.T, axis=1)
+    expected = (similarity >= COSINE).sum()
+    second = similarity[:, -2:][:, 0] - _MARGIN  # in its own shard, a query's nearest vector is itself
     while beam * 8 < len(unit):
         found = graph.within(audit.astype(np.float32), COSINE - _MARGIN, beam, slack)
-        if sum((unit[hits] @ q >= COSINE).sum() for q, hits in zip(audit, found)) >= expected:
+        complete = sum((unit[hits] @ q >= COSINE).sum() for q, hits in zip(audit, found)) >= expected
+        if complete and (graph.nearest(audit.astype(np.float32), beam)[:, 1] >= second).all():
             found = graph.within(queries.astype(np.float32), COSINE - _MARGIN, beam, slack)
             return [hits[unit[hits] @ q >= COSINE] for q, hits in zip(queries, found)]
         beam, slack = beam * 2, slack * 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import chat_format, url_lists, vector_links
 from loanlens.llm.components import connected_components
+from loanlens.llm.small_world import NEIGHBOURS, SmallWorld
 
 
 def test_vector_links_match_all_pairs(spark):
@@ -27,6 +28,25 @@ def test_vector_links_match_all_pairs(spark):
     assert vector_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).isEmpty()
 
 
+def test_rare_links_between_shards_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "SHARD_VECTORS", 300)
+    x = np.random.default_rng(3).standard_normal((1200, 24))
+    x[[701, 903, 1111]] = x[[17, 204, 333]]
+    rows = [(i, [float(v) for v in e], 1) for i, e in enumerate(x)]
+    got = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in got.collect() if r.n_links}
+    assert linked == {a: (1, min(a, b)) for a, b in [(17, 701), (204, 903), (333, 1111), (701, 17), (903, 204), (1111, 333)]}
+
+
+def test_a_graph_that_misses_neighbours_is_noticed_without_audited_links():
+    rng = np.random.default_rng(4)
+    unit, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 400, 24)))
+    queries[7] = unit[123]  # not among the audited queries
+    unlinked = SmallWorld(unit.astype(np.float32), [np.repeat(np.arange(400)[:, None], NEIGHBOURS, 1)])
+    found = vector_links.search_shard(queries, unit, unlinked)
+    assert {i: hits.tolist() for i, hits in enumerate(found) if len(hits)} == {7: [123]}
+
+
 def test_components_of_long_chains(spark):
     chain = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     more = spark.createDataFrame([(500, 501), (501, 500), (7, 7), (600, 501)], "a long, b long")
