@@ -58,15 +58,15 @@ MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                   "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read a headered CSV export made by another tool, matching columns by name.
 
     A field that is exactly one of ``MISSING_TOKENS`` is NULL, quoted or not, also in string columns. Whole
     numbers may end in ``.0``, which tools add to columns with gaps; any other text that isn't of the column's
     type is an error, as is a missing file or column. Since fields may hold line breaks, each file is read by
-    one task: a large export should come in several files.
+    one task. For exports known to have none inside fields, turn ``line_breaks`` off: large files are then split.
     """
-    raw = spark.read.options(header=True, multiLine=True, escape='"', encoding="UTF-8", mode="FAILFAST").csv(path)
+    raw = spark.read.options(header=True, multiLine=line_breaks, escape='"', encoding="UTF-8", mode="FAILFAST").csv(path)
 
     def typed(field: T.StructField) -> Column:
         text = F.when(~F.col(field.name).isin(MISSING_TOKENS), F.col(field.name))
@@ -77,12 +77,12 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return raw.select(*map(typed, schema.fields))
 
 
-def import_exports(spark: SparkSession, exports: str, target: str) -> dict[str, DataFrame]:
+def import_exports(spark: SparkSession, exports: str, target: str, line_breaks: bool = True) -> dict[str, DataFrame]:
     """Turn the exports ``<table>.csv`` of the five credit tables into typed tables in the new folder ``target``.
 
-    The feature job can then read ``target`` like any other data folder.
+    The feature job can then read ``target`` like any other data folder. ``line_breaks`` is that of ``read_export``.
     """
-    tables = {name: read_export(spark, f"{exports}/{name}.csv", SCHEMAS[name]) for name in RAW_TABLES}
+    tables = {name: read_export(spark, f"{exports}/{name}.csv", SCHEMAS[name], line_breaks) for name in RAW_TABLES}
     for name, table in tables.items():
         table.write.parquet(table_path(target, name))
     return {name: read_table(spark, target, name) for name in RAW_TABLES}

@@ -70,6 +70,19 @@ def test_exports_are_read_by_column_name(spark, tmp_path):
         read_export(spark, str(tmp_path / "absent.csv"), SCHEMAS["bureau"])
 
 
+def test_exports_without_line_breaks_are_split(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("name,id\n" + "".join(f'"a ""{i}"", b",{i}.0\n' for i in range(20000)))
+    schema = spark.createDataFrame([], "id long, name string").schema
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = read_export(spark, str(tmp_path / "x.csv"), schema, line_breaks=False)
+        assert got.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, got.collect())) == [(i, f'a "{i}", b') for i in range(20000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_rows_without_key_stay_and_match_nothing(spark):
     app = spark.createDataFrame([(1, "a"), (None, "b"), (None, "b"), (2, "c")], "SK_ID_CURR long, v string")
     history = spark.createDataFrame([(1, 10), (3, 30)], "SK_ID_CURR long, h int")
