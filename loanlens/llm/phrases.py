@@ -33,7 +33,7 @@ from loanlens.llm.text_bytes import mix, slices
 SAMPLE_SHARE = 0.05
 BITMAP_BITS = 1 << 27
 #: Text that a task counts at once before it hands the counts on.
-CHUNK_BYTES = 1 << 25
+CHUNK_BYTES = 1 << 23
 
 _MARKS, _GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
