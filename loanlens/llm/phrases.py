@@ -32,8 +32,8 @@ from loanlens.llm.text_bytes import mix, slices
 #: Share of the documents that propose phrases.
 SAMPLE_SHARE = 0.05
 BITMAP_BITS = 1 << 27
-#: Text that a task counts at once before it hands the counts on.
-CHUNK_BYTES = 1 << 23
+#: Text that a task counts at once; Spark adds up what a task has counted before it ships the sums.
+CHUNK_BYTES = 1 << 22
 
 _MARKS, _GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -114,21 +114,15 @@ def _count(lang: str, texts: pa.Array, longest: int, proposed: np.ndarray, earli
 
 def count_phrases(docs: DataFrame, longest: int, proposed: np.ndarray, earlier: np.ndarray | None = None) -> DataFrame:
     """Exact counts over ``docs`` (lang, text) of the phrases that the proposals select: lang, phrase, n, slot."""
-    def flush(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(held)
-        for lang in pc.unique(table["lang"]).to_pylist():
-            texts = table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
-            yield from _count(lang, texts, longest, proposed, earlier)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
         for batch in batches:
-            held.append(batch)
-            if sum(b.nbytes for b in held) >= CHUNK_BYTES:
-                yield from flush(held)
-                held = []
-        if held:
-            yield from flush(held)
+            langs, texts = batch.column(0), batch.column(1)
+            for lang in pc.unique(langs).to_pylist():
+                own = texts.filter(pc.equal(langs, lang))
+                chunk = np.cumsum(pc.binary_length(own).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+                cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(own)]
+                for a, b in zip(cuts, cuts[1:]):
+                    yield from _count(lang, own.slice(a, b - a), longest, proposed, earlier)
 
     return (docs.mapInArrow(count, "lang string, phrase string, n long, slot long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("slot").alias("slot")))
