@@ -31,7 +31,7 @@ from loanlens.llm.text_bytes import mix, slices
 
 #: Share of the documents that propose phrases.
 SAMPLE_SHARE = 0.05
-BITMAP_BITS = 1 << 27
+BITMAP_BITS = 1 << 25
 #: Text that a task counts at once; Spark adds up what a task has counted before it ships the sums.
 CHUNK_BYTES = 1 << 22
 
