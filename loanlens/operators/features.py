@@ -56,6 +56,15 @@ SMOOTHED_RATIOS = [
 ]
 
 
+def smoothed_ratio_sql(df: DataFrame) -> dict[str, str]:
+    """What :func:`smoothed_ratios` does to each column of ``df``, as SQL that a model can store and replay."""
+    present = set(df.columns)
+    new = {out: f"CASE WHEN {b} + 1 <> 0 THEN {a} / ({b} + 1) END" for out, a, b in SMOOTHED_RATIOS if {a, b} <= present}
+    values = {c: c for c in numeric_columns(df)} | new
+    return {c: f"coalesce(nullif(nullif(nullif(double({x}), double('NaN')), double('Infinity')), double('-Infinity')), 0D)"
+            for c, x in values.items() if c not in (KEY, LABEL)}
+
+
 def smoothed_ratios(df: DataFrame) -> DataFrame:
     """Ratios with a +1 denominator, each made only if both inputs exist.
 

@@ -6,8 +6,8 @@ model-sized and never grow with the data, so they are collected once
 (their size is checked) and compiled into ordinary column expressions:
 
 * input j: numeric ``(value - mean) / scale``; category: 0-based position of
-  the value in the stored list, -1 when unlisted or NULL; a feature the
-  table lacks is 0 before scaling;
+  the value in the stored list, -1 when unlisted or NULL, scaled too if the
+  feature has a scale; a feature the table lacks is 0 before scaling;
 * each tree: nested ``CASE WHEN x < threshold`` from the root, a NULL input
   going left exactly when the node says ``missing_left``;
 * margin: the sum of the reached leaf values (tree 0 holds the base log-odds);
@@ -19,8 +19,11 @@ shuffle, no Python worker, identical for batch and streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ from loanlens.sources.tables import SCHEMAS
 
 MAX_MODEL_NODES = 1_000_000
 MAX_MODEL_FEATURES = 100_000
+#: The largest model that is compiled into one expression.
+COMPILED_NODES = 4_000
 
 
 @dataclass(frozen=True)
@@ -147,12 +152,46 @@ class TreeBundle:
         return df.selectExpr("*", *exprs), names
 
     def score(self, df: DataFrame, margin_col: str = "MARGIN", prob_col: str = "PROBABILITY") -> DataFrame:
-        """Append the margin (log-odds) and default probability to each row."""
+        """Append the margin (log-odds) and default probability to each row.
+
+        Generated code can't hold large ensembles; those are walked as arrays, for a batch of rows at a time,
+        which adds the same leaves in the same order.
+        """
         staged, names = self.with_inputs(df)
-        scored = staged.selectExpr("*", f"{self.margin_sql(names)} AS {margin_col}")
+        if len(self.nodes) > COMPILED_NODES:
+            scored = staged.withColumn(margin_col, walk_trees(self.trees())(*names))
+        else:
+            scored = staged.selectExpr("*", f"{self.margin_sql(names)} AS {margin_col}")
         return scored.withColumn(prob_col, probability(F.col(margin_col))).drop(*names)
 
 
+def walk_trees(trees: dict[int, dict[int, Node]]) -> Callable[..., Column]:
+    """A function of the model inputs, in order, that returns the margin."""
+    flat = []
+    for _, nodes in sorted(trees.items()):
+        at = {node_id: i for i, node_id in enumerate(sorted(nodes))}  # the root comes first
+        rows = [(-1, 0.0, False, i, i, n.leaf_value) if n.is_leaf else
+                (n.feature_index, n.threshold, n.missing_left, at[n.left_child], at[n.right_child], 0.0)
+                for n, i in ((nodes[node_id], i) for node_id, i in at.items())]
+        flat.append(tuple(map(np.array, zip(*rows))))
+
+    @F.arrow_udf("double")
+    def margin(*inputs: pa.Array) -> pa.Array:
+        values = np.stack([x.to_numpy(zero_copy_only=False) for x in inputs])
+        missing = np.stack([x.is_null().to_numpy(zero_copy_only=False) for x in inputs])
+        row, total = np.arange(values.shape[1]), np.zeros(values.shape[1])
+        for feature, threshold, missing_left, left, right, value in flat:
+            at = np.zeros(len(row), np.int64)
+            while (feature[at] >= 0).any():
+                f = feature[at]
+                goes_left = np.where(missing[f, row], missing_left[at], values[f, row] < threshold[at])
+                at = np.where(goes_left, left[at], right[at])
+            total = total + value[at]
+        return pa.array(total)
+
+    return margin
+
+
 def probability(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
@@ -179,7 +218,8 @@ def _model_input_sql(f: ModelFeature, present: bool) -> str:
             return "0D"
         cats = ", ".join(sql_string(v) for v in (f.categories or ()))
         arr = f"array({cats})" if cats else "CAST(array() AS ARRAY<STRING>)"
-        return f"CAST(coalesce(array_position({arr}, CAST({_q(f.name)} AS STRING)) - 1, -1) AS DOUBLE)"
+        code = f"CAST(coalesce(array_position({arr}, CAST({_q(f.name)} AS STRING)) - 1, -1) AS DOUBLE)"
+        return code if f.scale is None else f"(({code} - {sql_double(f.mean or 0.0)}) / {sql_double(f.scale or 1.0)})"
     scale = f.scale if f.scale not in (None, 0) else 1.0
     mean = f.mean if f.mean is not None else 0.0
     if not present:

@@ -207,6 +207,8 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table written as a headered CSV folder and read back with its types."""
-    table = feature_table(spark, data_dir)
-    return write_csv(table, new_run_dir(spark, "feature_table_csv"))
+    """The feature table written as a headered CSV folder, in place of the earlier one, and read back with its types."""
+    path = new_run_dir(spark, "feature_table_csv")
+    table = write_csv(feature_table(spark, data_dir), path)
+    make_current(spark, "feature_table_csv", path)
+    return table

@@ -15,7 +15,7 @@ from loanlens.operators import metrics
 from loanlens.operators.features import KEY, LABEL
 from loanlens.operators.trees import TreeBundle, gain_importance
 from loanlens.plans.etl_jobs import feature_table
-from loanlens.session import new_run_dir
+from loanlens.session import make_current, new_run_dir, publish
 from loanlens.sources.csv_io import write_csv
 from loanlens.sources.tables import read_table
 
@@ -67,15 +67,25 @@ def batch_scores(spark: SparkSession, data_dir: str, bundle: TreeBundle | None =
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every applicant, export the rows as a headered CSV folder and return them."""
-    scored = batch_scores(spark, data_dir)
+    """Score every applicant, export the rows as a headered CSV folder and return them.
+
+    The export takes the place of the earlier one as ``batch_scores`` (see ``session.current_path``), with its
+    accuracy and ROC AUC published as ``batch_scores_metrics``.
+    """
     path = new_run_dir(spark, "batch_scores")
-    return write_csv(scored, path)
+    exported = write_csv(batch_scores(spark, data_dir), path)
+    publish(score_metrics(exported), "batch_scores_metrics")
+    make_current(spark, "batch_scores", path)
+    return exported
 
 
 def batch_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, accuracy and exact ROC AUC of the batch scores against the labels."""
-    scored = batch_scores(spark, data_dir)
+    return score_metrics(batch_scores(spark, data_dir))
+
+
+def score_metrics(scored: DataFrame) -> DataFrame:
+    """n, accuracy of PREDICTION and exact ROC AUC of PROBABILITY against the labels."""
     acc = scored.agg(F.count(F.lit(1)).alias("n"),
                      F.avg((F.col("PREDICTION") == F.col(LABEL)).cast("double")).alias("accuracy"))
     auc = metrics.roc_auc(scored).select("roc_auc").first()["roc_auc"]

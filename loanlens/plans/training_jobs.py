@@ -1,53 +1,46 @@
 """Training jobs and the two training recipes.
 
-Recipe one (``baseline_training``): encode, split, SMOTE the training rows,
-scale on the resampled rows, keep features a preliminary boosted model finds
-important, fit a balanced logistic regression and grid-searched boosted
-trees, and compare both on the test rows.
-
-Recipe two (``tuned_training``): smoothed ratios, encode, scale, split,
-rebalance the training rows (SMOTE to 30% then undersample to 80%), tune
-boosted trees with an adaptive search scored on the test rows, refit the
-best and save a deployable bundle.
-
-Tree budgets are a parameter: ``FULL_BUDGET`` is the full workload
-(300-tree grid over 48 settings x 3 folds, 25 trials of 100-400 trees);
-``QUICK_BUDGET`` keeps every setting, fold and trial but fits far fewer
-trees, for a quick trial; it is never the default.
+Recipe one (``run_baseline``): split, encode, SMOTE the training rows, scale on
+the resampled rows, keep features a preliminary boosted model finds important,
+fit a balanced logistic regression and grid-searched boosted trees, and compare
+both on the test rows.
+
+Recipe two (``run_tuned``): smoothed ratios, encode, scale, split, rebalance
+the training rows (SMOTE to 30%, then undersample to 80%), and tune boosted
+trees with an adaptive search scored on the test rows.
+
+Each run saves one bundle that scores plain feature rows, and reports the
+metrics of the bundle read back. The bundle is listed in a register, so models
+can be compared without training them again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import encoding, metrics, neighbours, sampling, training
+from loanlens.operators.boosting import BoostParams, Fit, TrainingRows
+from loanlens.operators.bundle import REPORT, Model, ModelBundle, model_inputs
 from loanlens.operators.cleaning import string_columns
-from loanlens.operators.features import KEY, LABEL, smoothed_ratios
+from loanlens.operators.features import KEY, LABEL, smoothed_ratio_sql
 from loanlens.operators.trees import TreeBundle, gain_importance
 from loanlens.plans.etl_jobs import feature_table
 from loanlens.plans.prep_jobs import SEED
-from loanlens.session import durable, new_run_dir, publish
+from loanlens.plans.scoring_jobs import score_metrics
+from loanlens.session import current_path, durable, make_current, new_run_dir, publish
+from loanlens.sources.csv_io import write_csv
 
-
-@dataclass(frozen=True)
-class TrainingBudget:
-    selection_trees: int = 200
-    grid_trees: int = 300
-    trials: int = 25
-    search_space: training.SearchSpace = field(default_factory=training.SearchSpace)
-    parallelism: int = 4
-
-
-FULL_BUDGET = TrainingBudget()
-QUICK_BUDGET = TrainingBudget(selection_trees=20, grid_trees=5, trials=25,
-                              search_space=training.SearchSpace(n_estimators=(5, 20), max_depth=(3, 6)))
+SELECTION_TREES = 200
+MIN_IMPORTANCE = 0.01
+SPLIT = "split"
 
 
 def _features(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in (KEY, LABEL)]
+    return [c for c in df.columns if c not in (KEY, LABEL, SPLIT)]
 
 
 def encoded_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, encoding.LabelEncoder]:
@@ -72,18 +65,9 @@ def smote_approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return smote(spark, data_dir, exact=False)
 
 
-def _tuned_matrix(spark: SparkSession, data_dir: str):
-    ft = smoothed_ratios(feature_table(spark, data_dir))
-    enc = encoding.LabelEncoder().fit(ft)
-    coded = enc.transform(ft)
-    numeric = [c for c in _features(coded) if c not in enc.columns]
-    scaler = encoding.StandardScaler(columns=numeric).fit(coded)
-    return scaler.transform(coded), enc, scaler
-
-
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = durable(sampling.stratified_split(df, 0.2, SEED))
-    return marked.filter("split = 'train'").drop("split"), marked.filter("split = 'test'").drop("split")
+    return marked.filter("split = 'train'").drop(SPLIT), marked.filter("split = 'test'").drop(SPLIT)
 
 
 def rebalance_rows(train: DataFrame, feats: list[str], integer_cols: tuple[str, ...]) -> DataFrame:
@@ -92,12 +76,38 @@ def rebalance_rows(train: DataFrame, feats: list[str], integer_cols: tuple[str,
     return sampling.undersample(over, 0.8, SEED)
 
 
+@dataclass
+class TunedMatrix:
+    """Recipe two's rows: as the feature job left them, and as the model sees them, both with their split."""
+
+    table: DataFrame
+    matrix: DataFrame
+    derived: dict[str, str]
+    encoder: encoding.LabelEncoder
+    scaler: encoding.StandardScaler
+
+    def part(self, name: str) -> DataFrame:
+        return self.matrix.where(F.col(SPLIT) == name).drop(SPLIT)
+
+    def balanced(self) -> DataFrame:
+        feats = _features(self.matrix)
+        return rebalance_rows(self.part("train").drop(KEY), feats, tuple(self.encoder.columns)).select(*feats, LABEL, "synthetic")
+
+
+def tuned_matrix(spark: SparkSession, data_dir: str) -> TunedMatrix:
+    """Smoothed ratios, category codes and scaling, fitted on all rows of the feature table."""
+    table = durable(sampling.stratified_split(feature_table(spark, data_dir), 0.2, SEED))
+    derived = smoothed_ratio_sql(table)
+    prepared = table.withColumns({c: F.expr(sql) for c, sql in derived.items()})
+    prepared = prepared.select(*[c for c in prepared.columns if c not in (LABEL, SPLIT)], LABEL, SPLIT)
+    encoder = encoding.LabelEncoder([c for c in string_columns(prepared) if c != SPLIT]).fit(prepared)
+    scaler = encoding.StandardScaler([c for c in _features(prepared) if c not in encoder.columns]).fit(prepared)
+    return TunedMatrix(table, durable(scaler.transform(encoder.transform(prepared))), derived, encoder, scaler)
+
+
 def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows oversampled to 30% of the majority, then the majority cut to 125% of the minority."""
-    matrix, enc, _ = _tuned_matrix(spark, data_dir)
-    train, _ = _split(matrix)
-    feats = [c for c in _features(matrix) if c != "CREDIT_TERM"]
-    return rebalance_rows(train.drop(KEY), feats, tuple(enc.columns)).select(*feats, LABEL, "synthetic")
+    return tuned_matrix(spark, data_dir).balanced()
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +121,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str,
-                        params: training.BoostParams = training.BoostParams()) -> DataFrame:
+                        params: BoostParams = BoostParams()) -> DataFrame:
     """A boosted-tree ensemble trained on the coded training rows, as a node table."""
     coded, _ = encoded_table(spark, data_dir)
     train, _ = _split(coded)
@@ -128,131 +138,133 @@ def _evaluate(scored: DataFrame, threshold: float) -> tuple[float, float, float]
     return acc, f1, auc if auc is not None else 0.5
 
 
+def _evaluated(bundle: ModelBundle, test: DataFrame) -> ModelBundle:
+    """``bundle`` with the test metrics of each of its models filled in."""
+    n = test.count()
+    for model in bundle.models.values():
+        scored = durable(bundle.score(test, model.name).select(LABEL, "PROBABILITY"))
+        model.test_rows, (model.accuracy, model.f1, model.roc_auc) = n, _evaluate(scored, model.threshold)
+    return bundle
+
+
+def _register(recipe: str, data_dir: str) -> str:
+    """Under which name the bundles that ``recipe`` trained on ``data_dir`` are published."""
+    return f"models/{recipe}-{crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def _registered(spark: SparkSession, bundle: ModelBundle, name: str) -> str:
+    """Save ``bundle`` as the latest of its name."""
+    folder = bundle.save(spark, new_run_dir(spark, name))
+    make_current(spark, name, folder)
+    return folder
+
+
 # -- recipe one --------------------------------------------------------------
 
 @dataclass
-class BaselineRun:
-    summary: DataFrame
-    grid: DataFrame
-    bundle_path: str
-    importance_path: str
-    roc_path: str
-
-
-def run_baseline(spark: SparkSession, data_dir: str, budget: TrainingBudget = FULL_BUDGET) -> BaselineRun:
-    ft = feature_table(spark, data_dir).drop(KEY)
-    train, test = _split(ft)
-    enc = encoding.LabelEncoder(columns=string_columns(ft)).fit(train)
-    train, test = enc.transform(train), enc.transform(test)
-    feats = _features(train)
-    resampled = durable(neighbours.smote(train, feats, LABEL, target_ratio=1.0, seed=SEED,
-                                         integer_cols=tuple(enc.columns)).drop("synthetic"))
-    scaler = encoding.StandardScaler(columns=feats, exclude=()).fit(resampled)
-    train_s, test_s = scaler.transform(resampled), scaler.transform(test)
-
-    prelim = training.train_boosted_trees(train_s, feats, training.BoostParams(n_estimators=budget.selection_trees),
-                                          seed=SEED)
-    prelim_bundle = training.bundle_for(feats, training.node_table(spark, prelim))
-    importance = gain_importance(spark, prelim_bundle)
-    selected = [r["feature"] for r in importance.filter(F.col("importance") > 0.01).orderBy("feature_index").collect()]
-
-    coef, intercept = training.train_logistic(train_s, selected)
-    logit = F.lit(intercept)
-    for f, b in coef.items():
-        logit = logit + F.col(f) * F.lit(b)
-    lr_scored = test_s.withColumn("PROBABILITY", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
-
-    folds = durable(sampling.stratified_folds(train_s, 3, SEED))
-    candidates = training.grid_candidates(budget.grid_trees)
-    scores, best = training.grid_search(folds, selected, "fold", candidates, budget.parallelism, SEED)
-    best_model = training.train_boosted_trees(train_s, selected, best, seed=SEED)
-    bundle = training.bundle_for(selected, training.node_table(spark, best_model),
-                                 moments={f: scaler.moments[f] for f in selected})
-    gb_scored = bundle.score(test)  # the bundle applies the fitted scaling itself
-
-    n_test = test.count()
-    rows = [("logistic_regression", n_test, *_evaluate(lr_scored, 0.5)),
-            ("boosted_trees", n_test, *_evaluate(gb_scored, 0.3))]
-    summary = spark.createDataFrame(rows, "model string, test_rows bigint, accuracy double, f1 double, "
-                                          "roc_auc double")
+class TrainingRun:
+    """What a recipe leaves behind: the saved bundle, every setting tried, and the scored test rows."""
+
+    folder: str
+    bundle: ModelBundle
+    tried: DataFrame
+
+
+def _important(spark: SparkSession, train: DataFrame, feats: list[str]) -> list[str]:
+    """Features with a share of over ``MIN_IMPORTANCE`` in the gain of a first boosted model; the table is published."""
+    rows = TrainingRows(train, feats, LABEL, seed=SEED)
+    nodes = rows.nodes(rows.grow([Fit(BoostParams(n_estimators=SELECTION_TREES))])[0])
+    bundle = TreeBundle(model_inputs(feats, encoding.LabelEncoder([]), encoding.StandardScaler([])), nodes)
+    importance, _ = publish(gain_importance(spark, bundle), "baseline_importance")
+    return [r.feature for r in importance.where(F.col("importance") > MIN_IMPORTANCE).orderBy("feature_index").collect()]
+
+
+def run_baseline(spark: SparkSession, data_dir: str) -> TrainingRun:
+    plain_train, plain_test = _split(feature_table(spark, data_dir).drop(KEY))
+    encoder = encoding.LabelEncoder().fit(plain_train)
+    coded = encoder.transform(plain_train)
+    feats = _features(coded)
+    resampled = durable(neighbours.smote(coded, feats, LABEL, target_ratio=1.0, seed=SEED,
+                                         integer_cols=tuple(encoder.columns)).drop("synthetic"))
+    scaler = encoding.StandardScaler(feats).fit(resampled)
+    train = scaler.transform(resampled)
+    selected = _important(spark, train, feats)
+    folds = durable(sampling.stratified_folds(train, 3, SEED))
+    scores, best, nodes = training.grid_search(folds, selected, "fold", seed=SEED)
+    coefficients, intercept = training.train_logistic(train, selected)
+    bundle = _evaluated(ModelBundle({}, model_inputs(selected, encoder, scaler), {
+        "logistic_regression": Model("logistic_regression", 0.5, coefficients=coefficients | {"intercept": intercept}),
+        "boosted_trees": Model("boosted_trees", 0.3, nodes=nodes)}), plain_test)
+    curves = [metrics.roc_curve(bundle.score(plain_test, name)).withColumn("model", F.lit(name)) for name in bundle.models]
+    publish(curves[0].unionByName(curves[1]), "baseline_roc")
     grid = spark.createDataFrame(
-        [(p.max_depth, p.learning_rate, p.subsample, p.colsample, p.scale_pos_weight, s, p == best)
-         for p, s in scores],
+        [(p.max_depth, p.learning_rate, p.subsample, p.colsample, p.scale_pos_weight, f1, p == best) for p, f1 in scores],
         "max_depth int, learning_rate double, subsample double, colsample double, scale_pos_weight double, "
         "mean_f1 double, best boolean")
-    folder = new_run_dir(spark, "baseline_bundle")
-    bundle.save(spark, folder)
-    spark.createDataFrame([(k, v) for k, v in coef.items()] + [("intercept", intercept)],
-                          "term string, coefficient double").write.parquet(f"{folder}/logistic")
-    _, imp_path = publish(importance.orderBy(F.col("importance").desc(), "feature").limit(20), "baseline_importance")
-    roc = metrics.roc_curve(gb_scored).withColumn("model", F.lit("boosted_trees")).unionByName(
-        metrics.roc_curve(lr_scored).withColumn("model", F.lit("logistic_regression")))
-    _, roc_path = publish(roc, "baseline_roc")
-    return BaselineRun(summary, grid, folder, imp_path, roc_path)
+    return TrainingRun(_registered(spark, bundle, _register("baseline", data_dir)), bundle, grid)
 
 
 def baseline_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the first recipe's logistic regression and boosted trees."""
-    return run_baseline(spark, data_dir).summary
+    return run_baseline(spark, data_dir).bundle.report(spark).drop("threshold")
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated F1 of all 48 boosted-tree settings of the first recipe; the best is refitted."""
-    return run_baseline(spark, data_dir).grid
-
-
-def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, F1 and ROC AUC of each model of a training run, side by side."""
-    return run_baseline(spark, data_dir).summary.select("model", "accuracy", "f1", "roc_auc")
+    return run_baseline(spark, data_dir).tried
 
 
 # -- recipe two --------------------------------------------------------------
 
-@dataclass
-class TunedRun:
-    summary: DataFrame
-    trials: DataFrame
-    bundle_path: str
-    report_path: str
-    importance_path: str
-
-
-def run_tuned(spark: SparkSession, data_dir: str, budget: TrainingBudget = FULL_BUDGET) -> TunedRun:
-    matrix, enc, scaler = _tuned_matrix(spark, data_dir)
-    feats = _features(matrix)
-    train, test = _split(matrix)
-    balanced = durable(rebalance_rows(train.drop(KEY), feats, tuple(enc.columns)).drop("synthetic"))
-    trials = training.adaptive_search(balanced, test, feats, budget.trials, budget.search_space, SEED,
-                                      batch=budget.parallelism)
-    best_i = max(range(len(trials)), key=lambda i: (trials[i][2], -i))
-    best = trials[best_i][1]
-    model = training.train_boosted_trees(balanced, feats, best, seed=SEED)
-    nodes = training.node_table(spark, model)
-    # Inputs are already scaled and coded, so the bundle passes them through.
-    bundle = training.bundle_for(feats, nodes)
-    scored = bundle.score(test).withColumn("PREDICTION", (F.col("PROBABILITY") > 0.5).cast("int"))
-    acc, f1, auc = _evaluate(scored, 0.5)
-    summary = spark.createDataFrame([(test.count(), acc, f1, auc, len(feats))],
-                                    "test_rows bigint, accuracy double, f1 double, roc_auc double, n_features int")
-    trial_rows = spark.createDataFrame(
+def run_tuned(spark: SparkSession, data_dir: str) -> tuple[TrainingRun, DataFrame]:
+    """Train and save recipe two's model; returns the run and the feature table with its split, scored by the saved bundle."""
+    rows = tuned_matrix(spark, data_dir)
+    feats = _features(rows.matrix)
+    balanced = durable(rows.balanced())
+    done, best, nodes = training.adaptive_search(balanced, rows.part("test"), feats, seed=SEED)
+    bundle = _evaluated(ModelBundle(rows.derived, model_inputs(feats, rows.encoder, rows.scaler),
+                                    {"tuned_trees": Model("tuned_trees", 0.5, nodes=nodes)}), rows.table.where("split = 'test'"))
+    folder = _registered(spark, bundle, _register("tuned", data_dir))
+    loaded = ModelBundle.load(spark, folder)
+    scored = durable(loaded.score(rows.table, "tuned_trees"))
+    publish(metrics.classification_report(scored.where("split = 'test'")), "tuned_classification_report")
+    publish(gain_importance(spark, TreeBundle(loaded.inputs, loaded.models["tuned_trees"].nodes)), "tuned_importance")
+    trials = spark.createDataFrame(
         [(i, p.n_estimators, p.max_depth, p.learning_rate, p.subsample, p.colsample, p.gamma, p.reg_lambda,
-          p.scale_pos_weight, f, i == trials[best_i][0]) for i, p, f in trials],
+          p.scale_pos_weight, f1, i == best) for i, (p, f1) in enumerate(done)],
         "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample double, "
         "gamma double, reg_lambda double, scale_pos_weight double, f1 double, best boolean")
-    deploy = training.bundle_for(feats, nodes, vocab=enc.vocab, moments=scaler.moments)
-    folder = new_run_dir(spark, "tuned_bundle")
-    deploy.save(spark, folder)
-    _, report_path = publish(metrics.classification_report(scored), "tuned_classification_report")
-    _, imp_path = publish(gain_importance(spark, deploy), "tuned_importance")
-    return TunedRun(summary, trial_rows, folder, report_path, imp_path)
+    return TrainingRun(folder, loaded, publish(trials, "tuned_trials")[0]), scored
 
 
 def tuned_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the second recipe's tuned boosted trees, and its input count."""
-    return run_tuned(spark, data_dir).summary
+    run, _ = run_tuned(spark, data_dir)
+    return run.bundle.report(spark).select("test_rows", "accuracy", "f1", "roc_auc", F.lit(len(run.bundle.inputs)).alias("n_features"))
 
 
 def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trials of the second recipe's adaptive search with their test F1."""
-    return run_tuned(spark, data_dir).trials
+    return run_tuned(spark, data_dir)[0].tried
+
 
+def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train recipe two's model and score every applicant with the saved bundle; the scores are exported as CSV.
+
+    Accuracy and ROC AUC over all rows are published beside the export.
+    """
+    scored = run_tuned(spark, data_dir)[1].select(KEY, LABEL, SPLIT, "PREDICTION", "PROBABILITY")
+    path = new_run_dir(spark, "tuned_scores")
+    exported = write_csv(scored, path)
+    publish(score_metrics(exported), "tuned_scores_metrics")
+    make_current(spark, "tuned_scores", path)
+    return exported
+
+
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, F1 and ROC AUC of each model that recipe one last saved for ``data_dir``; it runs if there is none."""
+    try:
+        folder = current_path(spark, _register("baseline", data_dir))
+    except FileNotFoundError:
+        folder = run_baseline(spark, data_dir).folder
+    return spark.read.schema(REPORT).parquet(f"{folder}/models").select("model", "accuracy", "f1", "roc_auc")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,28 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def make_current(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``name`` stand for the finished output at ``path`` from now on.
+
+    Outputs are written to folders of their own. The empty file made here, in one step, names the latest one, so a
+    failed run changes nothing and readers never see half an output.
+    """
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/{name}/current")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    mark = f"{time.time_ns():020d} {path.rstrip('/').rsplit('/', 1)[1]}"
+    files.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marks, mark)).close()
+
+
+def current_path(spark: SparkSession, name: str) -> str:
+    """The folder that :func:`make_current` named last for ``name``."""
+    root = f"{shared_dir(spark)}/{name}"
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/current")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(marks):
+        raise FileNotFoundError(f"nothing has been published as {name}")
+    return f"{root}/{max(f.getPath().getName() for f in files.listStatus(marks)).split(' ', 1)[1]}"
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the shared folder.
 
@@ -64,11 +87,14 @@ def publish(df: DataFrame, name: str, root: str | None = None) -> tuple[DataFram
     """Write ``df`` as a Parquet table in a new folder and return it read back.
 
     Each call takes a new folder, so an earlier table is superseded rather than
-    deleted; the temporary view ``name`` is replaced to point at the new one.
+    deleted; the temporary view ``name``, and ``current_path`` where ``root`` is
+    the shared folder, then point at the new one.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}" if root else new_run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    if not root:
+        make_current(spark, name, path)
     out = spark.read.parquet(path)
     out.createOrReplaceTempView(name)
     return out, path
