@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import cleaning, features, repair, rollups
 from loanlens.operators.features import KEY, LABEL
 from loanlens.plans.feature_job import build_feature_table, fill_strings, joined_applicants
-from loanlens.session import durable, new_run_dir
+from loanlens.session import durable, make_current, new_run_dir
 from loanlens.sources.csv_io import write_csv
 from loanlens.sources.tables import read_credit_tables, read_table
 
