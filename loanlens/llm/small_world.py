@@ -28,7 +28,7 @@ def _diverse(vectors: np.ndarray, similarity: np.ndarray, number: np.ndarray, ow
     A candidate closer to a chosen one than to the row's own vector waits until the others have been taken.
     Free places hold the own number.
     """
-    near = np.einsum("rcd,red->rce", vectors[number], vectors[number])
+    near = vectors[number] @ vectors[number].transpose(0, 2, 1)
     chosen = np.zeros(similarity.shape, bool)
     covered = np.full(similarity.shape, _ABSENT)
     for c in range(similarity.shape[1]):
@@ -67,9 +67,10 @@ class SmallWorld:
         among = mine @ mine.T
         np.fill_diagonal(among, _ABSENT)
         similarity, number = among, np.repeat(new[None], len(new), 0)
-        if new[0]:
-            found = self._beam(layer, mine, self._descend(layer, mine), BUILD_BEAM)
-            similarity, number = np.hstack([found[0], among]), np.hstack([found[1], number])
+        if new[0]:  # a shard is small enough to compare them with all earlier vectors at once
+            before = mine @ self.vectors[:new[0]].T
+            near = np.argpartition(-before, min(BUILD_BEAM, new[0]) - 1, axis=1)[:, :BUILD_BEAM]
+            similarity, number = np.hstack([np.take_along_axis(before, near, 1), among]), np.hstack([near, number])
         similarity, number = _best(similarity, number, BUILD_BEAM)
         links = self.layers[layer]
         links[new] = _diverse(self.vectors, similarity, number, new)

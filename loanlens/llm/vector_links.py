@@ -19,8 +19,11 @@ from loanlens.llm.text_bytes import mix
 COSINE = 0.98
 SHARD_VECTORS = 8192
 #: First beam width and slack; both double until the audit finds all that a full comparison does.
-BEAM, SLACK = 16, 0.005
+BEAM, SLACK = 64, 0.02
 AUDIT_EVERY = 50
+#: Share of the audited vectors whose two nearest the graph must find; of their links it must find all.
+RECALL = 0.98
+_BLOCK = 256
 #: Rounding of single-precision similarities, which only choose what double precision then checks.
 _MARGIN = 1e-5
 _MOST_TASKS = 4096
@@ -54,22 +57,25 @@ def search_shard(queries: np.ndarray, unit: np.ndarray, graph: SmallWorld) -> li
     """For each query the numbers of all vectors of a shard within ``COSINE``, checked in double precision.
 
     Every ``AUDIT_EVERY``-th query is compared with the whole shard. While the graph misses any of their
-    links or of their two nearest vectors, which exist even where links are rare, the beam widens; once it
-    would cover an eighth of the shard, every query is compared with all.
+    links, or the two nearest vectors, which exist even where links are rare, of more than a few of them, the
+    beam widens; once it would cover an eighth of the shard, every query is compared with all.
     """
     beam, slack = BEAM, SLACK
     audit = queries[::AUDIT_EVERY]
-    similarity = np.sort(audit @ unit.T, axis=1)
+    similarity = np.partition(audit @ unit.T, max(len(unit) - 2, 0), axis=1)
     expected = (similarity >= COSINE).sum()
     second = similarity[:, -2:][:, 0] - _MARGIN  # in its own shard, a query's nearest vector is itself
     while beam * 8 < len(unit):
         found = graph.within(audit.astype(np.float32), COSINE - _MARGIN, beam, slack)
         complete = sum((unit[hits] @ q >= COSINE).sum() for q, hits in zip(audit, found)) >= expected
-        if complete and (graph.nearest(audit.astype(np.float32), beam)[:, 1] >= second).all():
+        if complete and (graph.nearest(audit.astype(np.float32), beam)[:, 1] >= second).mean() >= RECALL:
             found = graph.within(queries.astype(np.float32), COSINE - _MARGIN, beam, slack)
-            return [hits[unit[hits] @ q >= COSINE] for q, hits in zip(queries, found)]
+            break
         beam, slack = beam * 2, slack * 2
-    return [np.flatnonzero(unit @ q >= COSINE) for q in queries]
+    else:
+        found = [np.flatnonzero(row) for a in range(0, len(queries), _BLOCK)
+                 for row in queries[a:a + _BLOCK] @ unit.T >= COSINE - _MARGIN]
+    return [hits[unit[hits] @ q >= COSINE] for q, hits in zip(queries, found)]
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
