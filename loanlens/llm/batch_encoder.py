@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -145,11 +146,27 @@ class BatchEncoder:
 
 
 _LOADED: dict[str, BatchEncoder] = {}
+_IDLE_SECONDS = 5
+_idle: list[Timer] = []
+
+
+def _forget() -> None:
+    _LOADED.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def encoder(path: str) -> BatchEncoder:
-    """The encoder of a tokenizer file, kept for the next task of the same Python worker."""
+    """The encoder of a tokenizer file, kept for the next task of the same Python worker.
+
+    A worker that has not asked for it for ``_IDLE_SECONDS`` gives its memory back to the executor.
+    """
+    while _idle:
+        _idle.pop().cancel()
     if path not in _LOADED:
         _LOADED.clear()
         _LOADED[path] = BatchEncoder(path)
-    return _LOADED[path]
+    found = _LOADED[path]
+    _idle.append(Timer(_IDLE_SECONDS, _forget))
+    _idle[0].daemon = True
+    _idle[0].start()
+    return found
