@@ -136,15 +136,16 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every secret of ``docs`` (doc_id, text): doc_id, rank and kind of its rule, begin, end (code points, exclusive).
 
     Dropped matches and documents without any give rows with a null kind; null text counts as empty. Rows that share
-    a doc_id are read as one document's and their spans are merged. Other columns are ignored.
+    a doc_id, or have none, are searched one by one. Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                        F.monotonically_increasing_id().alias("row"))
     checked, check = _with_candidates(texts, rules)
     found = [F.when(check[rule.kind] & F.col("text").rlike(rule.pattern), _spans(rule, rank))
              for rank, rule in enumerate(rules)]
-    rows = (checked.select("doc_id", F.flatten(F.array_compact(F.array(*found))).alias("spans"))
-            .select("doc_id", F.explode_outer("spans").alias("span")).select("doc_id", "span.*"))
-    end = F.expr("sum(gap + size) OVER (PARTITION BY doc_id, rank ORDER BY i)")
+    rows = (checked.select("doc_id", "row", F.flatten(F.array_compact(F.array(*found))).alias("spans"))
+            .select("doc_id", "row", F.explode_outer("spans").alias("span")).select("doc_id", "row", "span.*"))
+    end = F.expr("sum(gap + size) OVER (PARTITION BY doc_id, row, rank ORDER BY i)")
     placed = rows.withColumn("end", end).withColumn("begin", F.col("end") - F.col("size"))
     return placed.select("doc_id", "rank", F.when(F.col("kept"), F.col("kind")).alias("kind"), "begin", "end")
 

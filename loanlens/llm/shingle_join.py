@@ -165,7 +165,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     A text's set holds its distinct five-word shingles, A-Z read as a-z; of fewer words, the whole
     sequence. Two texts link when their sets have at least 80 of 100 shingles in common, and component_id is
     the least doc_id reachable by links. Texts that are null, empty or without words have no shingles and
-    link with nothing. Rows that share a doc_id count as one node. Other columns are ignored.
+    link with nothing. Rows that share a doc_id count as one node. A row without one joins the group of an equal
+    text, or has no group. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = stored(texts.mapInArrow(_described, "doc_id long, n_shingles long, set_a long, set_b long, counts binary"),
@@ -177,7 +178,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     first = rows.where("n_shingles > 0").groupBy(*content).agg(F.min("doc_id").alias("first_id"))
     sets = stored(rows.join(first, content, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")),
                   "shingle_classes")
-    placed = texts.join(_regions(texts, sets, counts), "doc_id")
+    named = texts.where("doc_id IS NOT NULL")
+    placed = named.join(_regions(named, sets, counts), "doc_id")
     by_region = placed.mapInArrow(_sets_by_region, "pivot long, low long, high long, doc_id long, shingles binary")
     links = (by_region.repartition("pivot", "low", "high").sortWithinPartitions("pivot", "low", "high")
              .mapInArrow(_region_links, "a long, b long"))
@@ -187,9 +189,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def first_of_groups(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates: of each group only the document with the least doc_id stays."""
+    """``docs`` without near duplicates: of each group only the document with the least doc_id stays.
+
+    Of rows that share a doc_id one stays. Rows without a doc_id can't be told apart, so all of them stay.
+    """
     kept = similar_groups(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return (docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+            .union(docs.where("doc_id IS NULL")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

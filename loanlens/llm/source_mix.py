@@ -129,9 +129,9 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as ``mix`` says; rows that share a doc_id get the same number."""
-    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
+    """``docs`` with each row as often as ``mix`` says; rows that share a doc_id, or have none, get the same number."""
+    copies = mix.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0")
+    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
     return repeated.select(*docs.columns)
 
 
