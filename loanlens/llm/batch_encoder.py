@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 from threading import Timer
 
@@ -146,7 +148,7 @@ class BatchEncoder:
 
 
 _LOADED: dict[str, BatchEncoder] = {}
-_IDLE_SECONDS = 5
+_IDLE_SECONDS = 1
 _idle: list[Timer] = []
 
 
@@ -155,18 +157,21 @@ def _forget() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def encoder(path: str) -> BatchEncoder:
-    """The encoder of a tokenizer file, kept for the next task of the same Python worker.
+@contextmanager
+def encoder(path: str) -> Iterator[BatchEncoder]:
+    """The encoder of a tokenizer file, for as long as a task reads texts.
 
-    A worker that has not asked for it for ``_IDLE_SECONDS`` gives its memory back to the executor.
+    The next task of the same Python worker gets it again with the words it knows. A worker without such a task
+    for ``_IDLE_SECONDS`` gives its memory back to the executor.
     """
     while _idle:
         _idle.pop().cancel()
     if path not in _LOADED:
         _LOADED.clear()
         _LOADED[path] = BatchEncoder(path)
-    found = _LOADED[path]
-    _idle.append(Timer(_IDLE_SECONDS, _forget))
-    _idle[0].daemon = True
-    _idle[0].start()
-    return found
+    try:
+        yield _LOADED[path]
+    finally:
+        _idle.append(Timer(_IDLE_SECONDS, _forget))
+        _idle[-1].daemon = True
+        _idle[-1].start()

@@ -135,15 +135,16 @@ def cut_documents(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokeni
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4")
-        for batch in batches:
-            rows = []
-            for doc, found in zip(batch.column(0).to_pylist(), encoder(tokenizer_file).encode(batch.column(1))):
-                ids = np.concatenate([found.astype("<u4"), end])
-                cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
-                rows += [(doc, piece, a, b - a, ids[a:b].tobytes()) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                                  ["doc_id", "piece", "start", "length", "ids"])
+        with encoder(tokenizer_file) as coder:
+            for batch in batches:
+                rows = []
+                for doc, found in zip(batch.column(0).to_pylist(), coder.encode(batch.column(1))):
+                    ids = np.concatenate([found.astype("<u4"), end])
+                    cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
+                    rows += [(doc, piece, a, b - a, ids[a:b].tobytes()) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                                      ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -21,13 +21,14 @@ def _tokens(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
     """Every text as ids, with its place in the row of tokens that this task lays out."""
     part, at = TaskContext.get().partitionId(), 0
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
-        ids = [x.astype("<u4").tobytes() + end for x in encoder(tokenizer_file).encode(batch.column(1))]
-        ends = at + np.cumsum([len(x) // ID_BYTES for x in ids], dtype=np.int64)
-        starts = np.concatenate([[at], ends[:-1]]).astype(np.int64) if ids else ends
-        at = int(ends[-1]) if ids else at
-        yield pa.record_batch([pa.array([part] * len(ids), pa.int32()), pa.array(starts), batch.column(0),
-                               pa.array(ids, pa.binary())], ["part", "at", "doc_id", "ids"])
+    with encoder(tokenizer_file) as coder:
+        for batch in batches:
+            ids = [x.astype("<u4").tobytes() + end for x in coder.encode(batch.column(1))]
+            ends = at + np.cumsum([len(x) // ID_BYTES for x in ids], dtype=np.int64)
+            starts = np.concatenate([[at], ends[:-1]]).astype(np.int64) if ids else ends
+            at = int(ends[-1]) if ids else at
+            yield pa.record_batch([pa.array([part] * len(ids), pa.int32()), pa.array(starts), batch.column(0),
+                                   pa.array(ids, pa.binary())], ["part", "at", "doc_id", "ids"])
 
 
 def pack_documents(docs: DataFrame, end_id: int, length: int = 2048, tokenizer_file: str | None = None) -> DataFrame:

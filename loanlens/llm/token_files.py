@@ -42,14 +42,15 @@ def _file_rows(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: i
                                ["shard", "first", "n_ids", "doc_ids", "doc_lengths", "words", "block_starts"])
 
     end = np.array([end_id], np.uint32)
-    for batch in batches:
-        for doc, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_file).encode(batch.column(1))):
-            docs.append(doc)
-            held.append(np.concatenate([ids, end]))
-            size += len(ids) + 1
-            if size >= ROW_IDS:
-                yield row()
-                first, docs, held, size = first + size, [], [], 0
+    with encoder(tokenizer_file) as coder:
+        for batch in batches:
+            for doc, ids in zip(batch.column(0).to_pylist(), coder.encode(batch.column(1))):
+                docs.append(doc)
+                held.append(np.concatenate([ids, end]))
+                size += len(ids) + 1
+                if size >= ROW_IDS:
+                    yield row()
+                    first, docs, held, size = first + size, [], [], 0
     if docs:
         yield row()
 
