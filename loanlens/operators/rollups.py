@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.cleaning import clean_table, map_categories, nullify_infinite, standardize_categoricals
+from loanlens.operators.cleaning import clean_table, map_categories, nullify_infinite, nullify_negatives, standardize_categoricals
 from loanlens.operators.features import KEY, payment_ratio
 
 #: What each roll-up reads. Rows that agree in the ids among these columns are copies of each other.
 BUREAU_INPUT = [KEY, "SK_ID_BUREAU", "CREDIT_ACTIVE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT"]
-PREV_INPUT = [KEY, "SK_ID_PREV", "AMT_CREDIT", "AMT_ANNUITY", "DAYS_DECISION"]
+PREV_INPUT = [KEY, "AMT_CREDIT", "AMT_ANNUITY", "DAYS_DECISION"]
 CARD_INPUT = [KEY, "SK_ID_PREV", "MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "SK_DPD"]
 
 
@@ -44,9 +44,13 @@ def aggregate_bureau(bureau: DataFrame, signed_days: bool = False) -> DataFrame:
 
 
 def aggregate_prev_app(prev: DataFrame, signed_days: bool = False) -> DataFrame:
-    """Mean/max previous credit, mean annuity, mean decision day."""
+    """Mean/max previous credit, mean annuity, mean decision day.
+
+    The table holds each ``SK_ID_PREV`` once, so there are no copies to look for and its rows are shuffled only as sums.
+    """
     return (
-        _keyed(prev.select(*PREV_INPUT), signed_days)
+        prev.select(*PREV_INPUT).filter(F.col(KEY).isNotNull())
+        .transform(nullify_infinite).transform(nullify_negatives, signed_days)
         .groupBy(KEY)
         .agg(
             F.avg("AMT_CREDIT").alias("PREV_CREDIT_MEAN"),
