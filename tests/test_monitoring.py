@@ -11,7 +11,7 @@ from loanlens.operators.rollups import join_histories
 from loanlens.plans import explain_jobs, request_jobs, scoring_jobs
 from loanlens.sources.csv_io import read_export
 from loanlens.sources.tables import SCHEMAS, read_table
-from loanlens.streaming.request_stream import StreamPaths, _BatchScorer
+from loanlens.streaming.request_stream import StreamPaths, _AnswerSink, first_answers
 
 
 def test_gains_match_a_count_row_by_row(spark):
@@ -95,6 +95,6 @@ def test_replay_after_a_crash_between_both_writes_repeats_no_rejection(spark, sf
     batch, bundle = read_table(spark, sf0001, "risk_requests"), scoring_jobs.fixed_bundle(spark, sf0001)
     rejected = str(tmp_path / "rejected")
     for scores in ("lost", "scores"):  # the first run's answers count as never written
-        _BatchScorer(bundle, StreamPaths(str(tmp_path / scores), rejected, ""), None)(batch, 0)
+        _AnswerSink(StreamPaths(str(tmp_path / scores), rejected, ""))(first_answers(batch, bundle), 0)
     found = spark.read.option("recursiveFileLookup", True).parquet(rejected)
     assert 0 < found.count() == found.select("request_id").distinct().count()

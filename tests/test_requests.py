@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
 import re
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.plans import request_jobs, scoring_jobs
 from loanlens.sources.requests import FIELDS, NUMBER_FIELDS, TEXT_FIELDS, validate_requests
 from loanlens.sources.tables import read_table
+from loanlens.streaming.request_monitor import read_monitor, start_request_monitor
 from loanlens.streaming.request_stream import StreamPaths, read_answers, start_request_stream
 
 NUMERIC_TEXT = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
@@ -68,6 +70,8 @@ def test_validation_edge_cases(spark):
         9: (json.dumps({**good, "CODE_GENDER": 7}), "bad_type"),
         10: (json.dumps({**good, "AMT_CREDIT": ""}), "bad_type"),
         11: (json.dumps({**good, "AMT_CREDIT": True}), "bad_type"),
+        12: ('{"AMT_CREDIT": null, ' + json.dumps(good)[1:], None),
+        13: (json.dumps(good)[:-1] + ', "AMT_CREDIT": null}', "null_field"),
     }
     df = spark.createDataFrame([(k, None, b) for k, (b, _) in cases.items()],
                                "request_id bigint, received_at timestamp, body string")
@@ -99,9 +103,12 @@ def test_score_requests_one_answer_per_id(spark, sf001):
 
 
 def test_rounding_uses_exact_binary_value(spark):
-    df = spark.createDataFrame([(0.03125,), (0.00005,), (0.12345,)], "p double")
-    got = [r[0] for r in df.select(request_jobs.round4("p")).collect()]
-    assert got == [round(0.03125, 4), round(0.00005, 4), round(0.12345, 4)]
+    rng = random.Random(5)
+    middles = [(2 * m + 1) / 20000 for m in range(10000)]
+    values = [0.03125, 0.00005, 0.12345, 0.0, 1.0, 1e-300, *middles, *[rng.random() for _ in range(5000)],
+              *[math.nextafter(m, side) for m in middles for side in (0, 1)], *[m / 10000 for m in range(10000)]]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    assert [r[0] for r in df.select(request_jobs.round4("p")).collect()] == [round(v, 4) for v in values]
 
 
 def _answers(df):
@@ -155,3 +162,29 @@ def test_look_back_reads_only_recent_epochs(spark, tmp_path):
     assert sorted(r[0] for r in read_answers(spark, root).collect()) == [1, 2, 3]
     # epoch 1 ended before the cut-off and is skipped; epoch 3 records no time and is always read
     assert sorted(r[0] for r in read_answers(spark, root, since_ms=3000).collect()) == [2, 3]
+
+
+def test_monitor_corrects_published_hours_after_a_restart(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "risk_requests").orderBy("received_at")
+    rows, source = raw.collect(), tmp_path / "incoming"
+    bundle = scoring_jobs.fixed_bundle(spark, sf0001)
+    rows += rows[:5]  # copies that come long after all the rest
+    versions = []
+    for i, part in enumerate((rows[:20], rows[20:40], rows[40:])):
+        spark.createDataFrame(part, raw.schema).coalesce(1).write.parquet(str(source / f"part-{i}"))
+        start_request_monitor(spark, f"{source}/*", bundle, str(tmp_path / "totals"), str(tmp_path / "checkpoint")).awaitTermination()
+        versions.append({(r.hour, r.channel): r for r in read_monitor(spark, str(tmp_path / "totals")).collect()})
+
+    sent = {}
+    for r in sorted(rows, key=lambda r: r.received_at):
+        sent.setdefault(r.request_id, (r.sent_at.replace(minute=0, second=0, microsecond=0), r.channel))
+    expected = {}
+    for r in request_jobs.rate(validate_requests(request_jobs.first_arrivals(raw)), bundle).collect():
+        expected.setdefault(sent[r.request_id], []).append(r)
+    assert versions[-1].keys() == expected.keys()
+    for key, mine in expected.items():
+        valid = [r.probability for r in mine if r.valid]
+        got = versions[-1][key]
+        assert tuple(got)[2:5] == (len(mine), len(mine) - len(valid), sum(r.prediction == "High Risk" for r in mine))
+        assert got.mean_probability == (pytest.approx(sum(valid) / len(valid)) if valid else None)
+    assert sum(r.requests for r in versions[0].values()) <= 20 < len(sent)
