@@ -7,15 +7,17 @@ collected except small fitted statistics.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import cleaning, features, repair, rollups
+from loanlens.operators import cleaning, features, histories, repair, rollups
 from loanlens.operators.features import KEY, LABEL
 from loanlens.plans.feature_job import build_feature_table, fill_strings, joined_applicants
 from loanlens.session import durable, make_current, new_run_dir
 from loanlens.sources.csv_io import write_csv
-from loanlens.sources.tables import read_credit_tables, read_table
+from loanlens.sources.tables import HISTORY_TABLES, read_credit_tables, read_table
 
 
 def _app(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +132,31 @@ def loan_repayment_record(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "previous_application"))
 
 
+def past_loan_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every approved earlier loan as a training example: the history known at its decision, and how it was repaid."""
+    return histories.loan_examples(*(read_table(spark, data_dir, name) for name in (
+        "previous_application", "bureau", "installments_payments")))
+
+
+def reconcile_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and applicants per history table and finding: does each row fit its loan and applicant?
+
+    Rows with a finding other than ``ok`` are written in full to the current ``history_quarantine`` (see
+    ``session.current_path``), one folder per table.
+    """
+    tables = read_credit_tables(spark, data_dir)
+    path, found = new_run_dir(spark, "history_quarantine"), []
+    for name in HISTORY_TABLES:
+        of_loans = name in ("installments_payments", "credit_card_balance")
+        findings = durable(histories.key_findings(tables[name], tables["previous_application"], tables["application_train"], of_loans))
+        histories.rows_with_findings(tables[name], findings, of_loans).select(
+            F.lit(name).alias("table"), "finding", *tables[name].columns).write.parquet(f"{path}/{name}")
+        found.append(findings.groupBy(F.lit(name).alias("table"), "finding").agg(
+            F.sum("n").alias("n"), F.count_distinct(KEY).alias("applicants")))
+    make_current(spark, "history_quarantine", path)
+    return reduce(DataFrame.unionAll, found)
+
+
 def join_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned applications with the four history roll-ups, 32 columns."""
     return joined_applicants(read_credit_tables(spark, data_dir))

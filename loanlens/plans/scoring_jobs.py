@@ -8,14 +8,15 @@ metric rows reach the driver.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import metrics
+from loanlens.operators import metrics, scorecard
 from loanlens.operators.features import KEY, LABEL
 from loanlens.operators.trees import TreeBundle, gain_importance
 from loanlens.plans.etl_jobs import feature_table
-from loanlens.session import make_current, new_run_dir, publish
+from loanlens.session import durable, make_current, new_run_dir, publish
 from loanlens.sources.csv_io import write_csv
 from loanlens.sources.tables import read_table
 
@@ -109,6 +110,26 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.gains_table(batch_scores(spark, data_dir))
 
 
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every bin of every feature separates defaulters from the rest, with each feature's information value."""
+    return scorecard.weight_of_evidence(feature_table(spark, data_dir))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch scores with probabilities corrected to the default rates observed.
+
+    The correction is saved beside the model as the current ``calibrated_bundle`` (see ``session.current_path``): load its
+    folder with ``TreeBundle.load``, the correction below it with ``IsotonicRegressionModel.load`` and apply both with
+    ``scorecard.calibrate``.
+    """
+    bundle = fixed_bundle(spark, data_dir)
+    scored = durable(batch_scores(spark, data_dir, bundle).select(KEY, LABEL, "PROBABILITY"))
+    folder = bundle.save(spark, new_run_dir(spark, "calibrated_bundle"))
+    scorecard.fit_calibration(scored).save(f"{folder}/calibration")
+    make_current(spark, "calibrated_bundle", folder)
+    return scorecard.calibrate(scored, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(batch_scores(spark, data_dir))
 
