@@ -1,20 +1,25 @@
 """Categorical codes, numeric coercion, scaling and feature alignment.
 
-Dictionaries (one per categorical column) are model state: their size is
-the number of distinct values, which is checked, and they are applied as
-literal lookups inside the projection, so encoding adds no shuffle to the
-scored rows. Fitting a dictionary is a distinct/aggregate over the column.
+Tables are encoded through dictionaries that are tables themselves: numbered
+in parallel and joined, for any number of categories. Spark broadcasts one
+that it measures as small.
+
+A model's own dictionaries (``LabelEncoder``, ``OneHotEncoder``) travel with
+it. Their size is checked, and they are applied as literal lookups inside the
+projection, so scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.cleaning import numeric_columns, string_columns
 from loanlens.operators.features import KEY, LABEL
+from loanlens.session import durable
 
 MAX_CATEGORIES = 50_000
 
@@ -99,27 +104,67 @@ class OneHotEncoder:
         return df.select(*kept, *flags)
 
 
+def number_rows(df: DataFrame, *order: Column | str, name: str = "code") -> tuple[DataFrame, int]:
+    """``df`` with each row's place (from 0) in ascending ``order``, and the number of rows.
+
+    Rows are dealt into ranges and sorted there; only the size of each range reaches the driver. The order should
+    leave no ties between different rows.
+    """
+    ranged = durable(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    starts, total = [], 0
+    for r in sorted(ranged.groupBy(part.alias("part")).count().collect()):
+        starts.append((r["part"], total))
+        total += r["count"]
+    offsets = F.broadcast(df.sparkSession.createDataFrame(starts, "_part long, _start long"))  # one row per range
+    return ranged.join(offsets, part == F.col("_part")).withColumn(name, F.col("_start") + place).drop("_id", "_part", "_start"), total
+
+
+def with_codes(df: DataFrame, col: str, dictionary: DataFrame, missing: int = -1) -> DataFrame:
+    """``col`` replaced by its ``code`` in ``dictionary`` (value, code); ``missing`` when NULL or absent."""
+    codes = dictionary.select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+    return df.join(codes, F.col(col) == F.col("_value"), "left").withColumn(
+        col, F.coalesce("_code", F.lit(missing)).cast("int")).drop("_value", "_code")
+
+
+def label_codes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """String columns replaced by codes 0..k-1 in code-point order of their values; NULL becomes k."""
+    for c in columns if columns is not None else string_columns(df):
+        dictionary, size = number_rows(df.select(F.col(c).alias("value")).dropna().distinct(), "value")
+        df = with_codes(df, c, dictionary, missing=size)
+    return df
+
+
+def one_hot_vectors(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """String columns replaced by sparse vectors with a 1 at the value's code, for columns too wide to spread out.
+
+    Vectors have the length k of :func:`label_codes`; that of a NULL holds no 1.
+    """
+    entry = F.udf(lambda size, code: Vectors.sparse(size, {code: 1.0} if code < size else {}), VectorUDT())
+    for c in columns if columns is not None else string_columns(df):
+        dictionary, size = number_rows(df.select(F.col(c).alias("value")).dropna().distinct(), "value")
+        vectors = dictionary.select("value", entry(F.lit(size), "code").alias("_vector")).withColumnRenamed("value", "_value")
+        df = df.join(vectors, F.col(c) == F.col("_value"), "left").withColumn(
+            c, F.coalesce("_vector", entry(F.lit(size), F.lit(size)))).drop("_value", "_vector")
+    return df
+
+
 def first_appearance_dictionary(df: DataFrame, value: str, order: str) -> DataFrame:
     """(value, code, first_key): codes by first appearance in ascending ``order``.
 
     Values seen only where ``order`` is NULL follow, in code-point order; a
-    NULL value gets code -1. The dictionary has one row per distinct value,
-    so the window below runs over the dictionary, not the data.
+    NULL value gets code -1.
     """
-    firsts = df.groupBy(value).agg(F.min(order).alias("first_key"))
-    known = firsts.filter(F.col(value).isNotNull())
-    w = Window.orderBy(F.col("first_key").asc_nulls_last(), F.col(value))
-    coded = known.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-    nulls = firsts.filter(F.col(value).isNull()).withColumn("code", F.lit(-1))
-    return coded.unionByName(nulls).select(F.col(value).alias("value"), "code", "first_key")
+    firsts = df.groupBy(F.col(value).alias("value")).agg(F.min(order).alias("first_key"))
+    coded, _ = number_rows(firsts.where(F.col("value").isNotNull()), F.col("first_key").asc_nulls_last(), F.col("value"))
+    nulls = firsts.where(F.col("value").isNull()).withColumn("code", F.lit(-1))
+    return coded.unionByName(nulls).select("value", F.col("code").cast("int").alias("code"), "first_key")
 
 
-def factorize(df: DataFrame, col: str, order: str) -> tuple[DataFrame, dict]:
-    """Replace ``col`` by its first-appearance code (NULL -> -1)."""
-    coded = first_appearance_dictionary(df, col, order).filter(F.col("value").isNotNull())
-    dictionary = {r["value"]: r["code"] for r in coded.orderBy("code").limit(MAX_CATEGORIES + 1).collect()}
-    values = [v for v, _ in sorted(dictionary.items(), key=lambda kv: kv[1])]
-    return df.withColumn(col, lookup_code(F.col(col), _checked(values, col))), dictionary
+def factorize(df: DataFrame, col: str, order: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``col`` replaced by its first-appearance code (NULL -> -1), and the dictionary (value, code, first_key)."""
+    dictionary = first_appearance_dictionary(df, col, order)
+    return with_codes(df, col, dictionary), dictionary
 
 
 def coerce_numeric(df: DataFrame, columns: list[str] | None = None, order: str = KEY) -> DataFrame:
@@ -140,11 +185,7 @@ def coerce_numeric(df: DataFrame, columns: list[str] | None = None, order: str =
         if (shares[f"s{i}"] or 0.0) > 0.5:
             out = out.withColumn(c, F.when(F.col(c).rlike(DECIMAL_PATTERN), F.trim(F.col(c)).cast("double")))
         else:
-            firsts = out.groupBy(c).agg(F.min(order).alias("_first"))
-            w = Window.orderBy(F.col("_first").asc_nulls_last(), F.col(c))
-            codes = firsts.filter(F.col(c).isNotNull()).withColumn("_code", F.row_number().over(w) - 1)
-            values = [r[c] for r in codes.orderBy("_code").limit(MAX_CATEGORIES + 1).collect()]
-            out = out.withColumn(c, lookup_code(F.col(c), _checked(values, c)).cast("double"))
+            out = with_codes(out, c, first_appearance_dictionary(df, c, order))
         v = F.col(c).cast("double")
         out = out.withColumn(c, F.when(v.isNull() | v.isin(float("inf"), float("-inf")) | F.isnan(v), F.lit(0.0))
                              .otherwise(v))

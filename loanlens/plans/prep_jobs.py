@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import encoding, sampling
 from loanlens.operators import features as feats
+from loanlens.operators.cleaning import string_columns
 from loanlens.operators.features import KEY, LABEL
 from loanlens.plans.etl_jobs import feature_table
 from loanlens.plans.scoring_jobs import fixed_bundle
@@ -18,8 +19,8 @@ SEED = 42
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical feature replaced by its code in sorted order of distinct values."""
     ft = feature_table(spark, data_dir)
-    enc = encoding.LabelEncoder().fit(ft)
-    return enc.transform(ft).select(KEY, *enc.columns)
+    columns = string_columns(ft)
+    return encoding.label_codes(ft.select(KEY, *columns), columns)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string feature made numeric the way the explainer prepares input."""
     ft = feature_table(spark, data_dir)
     cols = [c for c, _, kind in encoding.select_by_type(ft) if kind == "categorical"]
-    return encoding.coerce_numeric(ft, cols).select(KEY, *cols)
+    return encoding.coerce_numeric(ft.select(KEY, *cols), cols)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,25 @@ def test_one_hot_rejects_name_clash(spark):
     df = spark.createDataFrame([("a", 1)], "s string, s_a int")
     with pytest.raises(ValueError):
         encoding.OneHotEncoder().fit(df).transform(df)
+
+
+def test_sixty_thousand_categories_are_encoded(spark):
+    n = 60_000
+    df = spark.range(n + 2).select(F.col("id").alias("SK_ID_CURR"), F.when(F.col("id") < n, F.concat(
+        F.lit("v"), F.lpad(((F.col("id") * 7) % n).cast("string"), 5, "0"))).alias("s")).repartition(6)
+    row = F.when(F.col("SK_ID_CURR") < n, (F.col("SK_ID_CURR") * 7) % n)
+    codes = encoding.label_codes(df.withColumn("expected", F.coalesce(row, F.lit(n))))
+    assert codes.count() == n + 2 and codes.where("s != expected").isEmpty()
+    coded, dictionary = encoding.factorize(df, "s", "SK_ID_CURR")
+    assert dictionary.count() == n + 1
+    first = F.when(F.col("SK_ID_CURR") < n, F.col("SK_ID_CURR"))
+    # 7 and 60,000 share no factor, so every value appears once and its code is the row's id
+    assert coded.count() == n + 2 and coded.where(F.col("s") != F.coalesce(first, F.lit(-1))).isEmpty()
+    assert encoding.coerce_numeric(df).where(F.col("s") != F.coalesce(first, F.lit(-1))).isEmpty()
+    few = encoding.one_hot_vectors(df).where("SK_ID_CURR in (3, 60001)").orderBy("SK_ID_CURR").collect()
+    assert [(r.s.size, list(r.s.indices)) for r in few] == [(n, [21]), (n, [])]
+
+
+def test_numbering_an_empty_table(spark):
+    numbered, total = encoding.number_rows(spark.range(0), "id")
+    assert total == 0 and numbered.isEmpty() and numbered.columns == ["id", "code"]
