@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from loanlens.llm.worker_memory import give_back
+
 #: White space as the tokenizers' patterns know it.
 _SPACE = r"[\s\x0b\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _UNSAFE = f"^ | $| {_SPACE}|{_SPACE} "
@@ -154,7 +156,7 @@ _idle: list[Timer] = []
 
 def _forget() -> None:
     _LOADED.clear()
-    pa.default_memory_pool().release_unused()
+    give_back()
 
 
 @contextmanager

@@ -25,6 +25,7 @@ from loanlens.llm.links import Forest
 from loanlens.llm.runs import runs
 from loanlens.llm.storage import stored
 from loanlens.llm.text_bytes import shingle_sets
+from loanlens.llm.worker_memory import frugal
 
 #: Two sets are linked when 100 * common >= PERCENT * all.
 PERCENT = 80
@@ -36,6 +37,7 @@ FLUSH = 1 << 19
 BLOCK_SHINGLES = 1 << 21
 
 
+@frugal
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and two digests of each document's set; at the end, how many shingles fell on each counter."""
     counts = np.zeros(SLOTS, np.uint32)
@@ -56,6 +58,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.nulls(1, pa.int64())] * 4 + [pa.array([counts.tobytes()])], names)
 
 
+@frugal
 def _boundary(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The boundary shingles of every document: enough of its rarest to meet any similar one.
 
@@ -119,6 +122,7 @@ def link_sets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return forest.edges()
 
 
+@frugal
 def _sets_by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set once for every pair of blocks that it takes part in."""
     for batch in batches:
@@ -129,6 +133,7 @@ def _sets_by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                    pa.array([held] * len(places), pa.binary())], ["pivot", "low", "high", "doc_id", "shingles"])
 
 
+@frugal
 def _region_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, rows in runs(batches, 3):
         ids = rows["doc_id"].to_numpy()
