@@ -73,6 +73,17 @@ def test_first_split_is_the_best_of_all(labelled):
     assert tree.value[0] == pytest.approx([-0.1 * g[p].sum() / (h[p].sum() + 1.5) for p in (left, ~left)])
 
 
+def test_each_level_counts_at_most_half_of_the_rows(monkeypatch):
+    rng, counted, histograms = np.random.default_rng(4), [], boosting._histograms
+    bins = rng.integers(0, boosting.BINS, (5, 20_000)).astype(np.uint8)
+    monkeypatch.setattr(boosting, "_histograms", lambda bins, node, *rest: counted.append(len(node)) or histograms(bins, node, *rest))
+    grad = np.sin(bins[0] * bins[1] / 300) + bins[2] / 64
+    tree, leaf = boosting._grow_tree(bins, grad, np.ones(20_000), np.arange(5), BoostParams(max_depth=6))
+    assert len(counted) == 6 and counted[0] == 20_000 and max(counted[1:]) <= 10_000
+    assert tree.margin(np.ascontiguousarray(bins.T)) == pytest.approx(tree.value[0][leaf])
+    assert tree.cover[0] == pytest.approx(np.bincount(leaf, minlength=64))
+
+
 def test_fits_grown_together_are_those_grown_alone(labelled, monkeypatch):
     monkeypatch.setattr(boosting, "PASS_TREES", 4)
     fits = [Fit(BoostParams(10, 3, subsample=0.7, colsample=0.5), 1), Fit(BoostParams(6, 5, gamma=1.0)), Fit(BoostParams(4, 2), 0)]
