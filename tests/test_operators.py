@@ -25,6 +25,14 @@ def test_rows_equal_only_after_fixes_both_stay(spark):
     assert out == [(1, None), (1, None)]
 
 
+def test_copies_are_searched_only_among_rows_dealt_by_value(spark):
+    df = spark.createDataFrame([(1, 0.0, None), (1, -0.0, None), (2, 0.0, "a"), (1, 0.0, None)], "a long, b double, c string")
+    out = cleaning.drop_duplicate_rows(df)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(r.a for r in out.collect()) == [1, 2]
+
+
 def test_standardize_examples(spark):
     values = [" single / not married ", "co-op", "XNA", None, "\tIT staff ", "café staff", "Co-op farm workers"]
     df = spark.createDataFrame([(v,) for v in values], "s string")
