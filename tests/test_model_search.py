@@ -84,6 +84,22 @@ def test_each_level_counts_at_most_half_of_the_rows(monkeypatch):
     assert tree.cover[0] == pytest.approx(np.bincount(leaf, minlength=64))
 
 
+def test_one_scan_sums_both_derivatives_of_two_columns(monkeypatch):
+    rng, n = np.random.default_rng(5), 20_000
+    bins, grad, hess = rng.integers(0, boosting.BINS, (5, n)).astype(np.uint8), rng.normal(size=n), rng.random(n)
+    scanned, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, weights=None, minlength=0: scanned.append(len(x)) or bincount(x, weights, minlength))
+    tree, leaf = boosting._grow_tree(bins, grad, hess, np.arange(5), BoostParams(max_depth=1))
+    assert sum(scanned) == 3 * n + 2 * n  # three pairs of columns, and the leaves
+
+    def gain(left):
+        return sum(grad[p].sum() ** 2 / (hess[p].sum() + 1) for p in (left, ~left)) - grad.sum() ** 2 / (hess.sum() + 1)
+
+    gains = [gain(column <= b) / 2 for column in bins for b in range(boosting.BINS - 1)]
+    assert tree.gain[0, 0] == pytest.approx(max(gains), rel=1e-3)
+    assert gain(bins[tree.feature[0, 0]] <= tree.cut[0, 0]) / 2 == pytest.approx(max(gains), rel=1e-3)
+
+
 def test_fits_grown_together_are_those_grown_alone(labelled, monkeypatch):
     monkeypatch.setattr(boosting, "PASS_TREES", 4)
     fits = [Fit(BoostParams(10, 3, subsample=0.7, colsample=0.5), 1), Fit(BoostParams(6, 5, gamma=1.0)), Fit(BoostParams(4, 2), 0)]
