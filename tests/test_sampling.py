@@ -64,6 +64,13 @@ def test_folds_are_balanced_per_label(spark):
     assert out.count() == df.count()
 
 
+def test_all_folds_share_their_passes(spark, monkeypatch):
+    passes, summarize = [], sampling.summarize
+    monkeypatch.setattr(sampling, "summarize", lambda *args: passes.append(1) or summarize(*args))
+    out = sampling.stratified_folds(_rows(spark), 5, 42)
+    assert sorted(r["count"] for r in out.groupBy("fold").count().collect()) == [208] * 5 and len(passes) == 1
+
+
 def test_selection_survives_heavy_ties(spark):
     df = spark.createDataFrame([(1, 0)] * 500 + [(2, 0)] * 10, "k long, TARGET int").repartition(5)
     hashed = sampling.with_hash(df, 42)
