@@ -24,11 +24,12 @@ def drift(old: DataFrame, new: DataFrame, numbers: list[str], categories: list[s
 
     For a number, drift is the largest gap between both sides' shares of values up to any x (the two-sample
     Kolmogorov-Smirnov distance); for a category, half the summed differences of the shares (total variation).
-    NULL isn't counted; drift is NULL when a side has no values.
+    NULL isn't counted; drift is NULL when a side has no values. Each side is computed once and stored.
     """
     spark = old.sparkSession
+    old, new = (durable(df.select(*numbers, *categories)) for df in (old, new))
     ordered = durable(_value_counts(old, new, numbers, "double"))
-    named = _value_counts(old, new, categories, "string")
+    named = durable(_value_counts(old, new, categories, "string"))
     sides = ordered.select("feature", "old", "new").unionByName(named.select("feature", "old", "new"))
     totals = {r["feature"]: (r["old"], r["new"]) for r in
               sides.groupBy("feature").agg(F.sum("old").alias("old"), F.sum("new").alias("new")).collect()}

@@ -46,6 +46,14 @@ def test_drift_matches_shares_counted_by_hand(spark):
     assert got["gone"] == (0, 0, None)
 
 
+def test_drift_computes_each_side_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    named = F.udf(lambda i: seen.add(1) or str(i % 3)).asNondeterministic()
+    sides = [spark.range(n).select((F.col("id") % 7).alias("x"), named("id").alias("c"), F.lit("a").alias("d")) for n in (40, 60)]
+    assert drift(*sides, ["x"], ["c", "d"]).count() == 3
+    assert seen.value == 100
+
+
 def test_reasons_belong_to_high_risk_requests(spark, sf001):
     reasons = explain_jobs.decline_reasons(spark, sf001).collect()
     risky = {r["request_id"]: r["probability"] for r in
