@@ -166,3 +166,18 @@ def test_sixty_thousand_categories_are_encoded(spark):
 def test_numbering_an_empty_table(spark):
     numbered, total = encoding.number_rows(spark.range(0), "id")
     assert total == 0 and numbered.isEmpty() and numbered.columns == ["id", "code"]
+
+
+def test_quantiles_of_filled_columns_need_no_filled_table(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(6)
+    columns = {"even": [None] * 7 + rng.normal(size=40).tolist(), "odd": [None] * 10 + rng.integers(0, 9, 37).astype(float).tolist(),
+               "whole": rng.normal(size=47).tolist(), "gaps": [None] * 28 + rng.normal(size=19).tolist(), "none": [None] * 47}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    probs = [0.5, 0.25, 0.75]
+    got = stats.filled_quantiles(df, {c: probs for c in columns}, {"even": 7 / 47, "gaps": 28 / 47})
+    assert got.pop("none") == [None] * 3
+    for c, found in got.items():
+        values = np.array(columns[c], float)
+        assert found == pytest.approx(np.quantile(np.where(np.isnan(values), np.nanmedian(values), values), probs).tolist())
