@@ -53,7 +53,8 @@ class _TotalsSink:
         if versions:
             totals = totals.unionByName(_version(batch.sparkSession, versions)).groupBy("hour", "channel").agg(
                 *[F.sum(c).alias(c) for c in [*COUNTS, "probabilities"]])
-        totals.coalesce(1).write.parquet(f"{self.folder}/epoch={epoch_id:012d}.{uuid.uuid4().hex[:8]}")
+        # One small file; the sums behind it stay spread over tasks, as coalesce(1) would hold all their tables in one.
+        totals.repartition(1).write.parquet(f"{self.folder}/epoch={epoch_id:012d}.{uuid.uuid4().hex[:8]}")
 
 
 def _version(spark: SparkSession, versions: dict[int, str]) -> DataFrame:

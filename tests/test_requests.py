@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.plans import request_jobs, scoring_jobs
 from loanlens.sources.requests import FIELDS, NUMBER_FIELDS, TEXT_FIELDS, validate_requests
 from loanlens.sources.tables import read_table
-from loanlens.streaming.request_monitor import read_monitor, start_request_monitor
+from loanlens.streaming.request_monitor import _TotalsSink, read_monitor, start_request_monitor
 from loanlens.streaming.request_stream import StreamPaths, read_answers, start_request_stream
 
 NUMERIC_TEXT = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
@@ -188,3 +188,22 @@ def test_monitor_corrects_published_hours_after_a_restart(spark, sf0001, tmp_pat
         assert tuple(got)[2:5] == (len(mine), len(mine) - len(valid), sum(r.prediction == "High Risk" for r in mine))
         assert got.mean_probability == (pytest.approx(sum(valid) / len(valid)) if valid else None)
     assert sum(r.requests for r in versions[0].values()) <= 20 < len(sent)
+
+
+def test_monitor_sums_in_many_tasks_and_writes_one_file(spark, tmp_path):
+    batch = spark.range(0, 60, 1, 3).selectExpr(
+        "timestamp_seconds(3600 * (id % 20)) AS hour", "'web' AS channel", "true AS valid", "'Low Risk' AS prediction",
+        "0.25D AS probability", "true AS is_new")
+    context, adaptive = spark.sparkContext, spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream's batches
+    context.setJobGroup("monitor totals", "monitor totals")
+    try:
+        _TotalsSink(str(tmp_path))(batch, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("monitor totals") for s in tracker.getJobInfo(j).stageIds]
+    assert sorted(tracker.getStageInfo(s).numTasks for s in stages) == [1, 3, 8]
+    assert len(list(tmp_path.glob("epoch=*/*.parquet"))) == 1
+    assert {tuple(r)[2:] for r in read_monitor(spark, str(tmp_path)).collect()} == {(3, 0, 0, 0.25)}
